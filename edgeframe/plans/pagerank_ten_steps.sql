@@ -1,0 +1,113 @@
+-- Weighted PageRank, teleport 0.15, over the cleaned link graph, unrolled step by step.
+WITH e AS (
+  SELECT src, dst, weight FROM links
+  WHERE src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight) AND weight > 0 AND src <> dst
+),
+pairs AS (SELECT src, dst, sum(weight) AS w FROM e GROUP BY src, dst),
+outw AS (SELECT src AS id, sum(w) AS ow FROM pairs GROUP BY src),
+v AS (SELECT src AS id FROM e UNION SELECT dst FROM e),
+vs AS (SELECT v.id, outw.ow IS NULL AS dangles FROM v LEFT JOIN outw ON outw.id = v.id),
+nn AS (SELECT count(*)::DOUBLE AS n FROM v),
+h AS (SELECT p.src, p.dst, p.w / o.ow AS prob FROM pairs p JOIN outw o ON o.id = p.src),
+r0 AS MATERIALIZED (SELECT id, 1.0e0 / n AS rank FROM v, nn),
+r1 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r0 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r0 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r0 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r2 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r1 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r1 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r1 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r3 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r2 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r2 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r2 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r4 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r3 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r3 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r3 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r5 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r4 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r4 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r4 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r6 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r5 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r5 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r5 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r7 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r6 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r6 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r6 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r8 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r7 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r7 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r7 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r9 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r8 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r8 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r8 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+),
+r10 AS MATERIALIZED (
+  SELECT vs.id,
+         0.85e0 * (coalesce(lm.m, 0.0e0) + (s.d - CASE WHEN vs.dangles THEN p.rank ELSE 0.0e0 END) / (nn.n - 1))
+         + 0.15e0 * s.t / nn.n AS rank
+  FROM vs JOIN r9 p ON p.id = vs.id CROSS JOIN nn
+  CROSS JOIN (SELECT sum(CASE WHEN vs.dangles THEN r.rank ELSE 0.0e0 END) AS d, sum(r.rank) AS t
+              FROM r9 r JOIN vs ON vs.id = r.id) s
+  LEFT JOIN (SELECT h.dst AS id, sum(r.rank * h.prob) AS m FROM h JOIN r9 r ON r.id = h.src GROUP BY h.dst) lm
+         ON lm.id = vs.id
+)
+SELECT id, rank FROM r10
