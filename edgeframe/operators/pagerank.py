@@ -123,33 +123,27 @@ class PageRankRun:
     finished: bool  # False when the run stopped at its step budget and can be resumed
     group_cols: list[str]
 
+    def summary(self) -> dict:
+        """Counters of an ungrouped run (one group)."""
+        row = self.runs.first()
+        if row is None:
+            return {"steps": 0, "l1": None, "converged": False, "rank_sum": 0.0, "n_vertices": 0}
+        return row.asDict()
+
     def trace(self) -> DataFrame:
         """Per group and step: ``step, l1, dangling_rank`` (the D used by the step) and ``rank_sum``."""
-        spark = self.ranks.sparkSession
-        rows = spark.read.schema(_PROGRESS_SCHEMA).parquet(f"{self.run_dir}/progress").collect()
         keys = self.group_cols or [_ONE_GROUP]
-        tables = [
-            spark.read.parquet(r["groups_path"]).select(*keys, F.lit(int(r["step"])).alias("step"), "dsum", "rsum", "l1" if r["step"] else F.lit(None).cast("double").alias("l1"))
-            for r in sorted(rows, key=lambda r: r["step"])
-        ]
-        steps = tables[0]
-        for t in tables[1:]:
-            steps = steps.unionByName(t)
+        steps = _group_tables(self.ranks.sparkSession, self.run_dir)
         before = steps.select(*keys, (F.col("step") + 1).alias("step"), F.col("dsum").alias("dangling_rank"))
         out = steps.where(F.col("step") > 0).join(before, keys + ["step"]).select(
             *keys, F.col("step").cast("int").alias("step"), "l1", "dangling_rank", F.col("rsum").alias("rank_sum")
         )
         return out.drop(_ONE_GROUP) if not self.group_cols else out
 
-    def summary(self) -> dict:
-        """Counters of an ungrouped run (one group)."""
-        row = self.runs.first()
-        if row is None:
-            return {"steps": 0, "l1": None, "converged": False, "rank_sum": 0.0, "n_vertices": 0}
-        return row.asDict()
-
 
-_PROGRESS_SCHEMA = "step INT, state_path STRING, groups_path STRING, final_path STRING, runs_path STRING"
+def _group_tables(spark: SparkSession, run_dir: str) -> DataFrame | None:
+    """All committed per-step group tables of a run, with their ``step`` (from the folder names)."""
+    return read_parquet_or_none(spark, f"{run_dir}/groups")
 
 
 def pagerank_run(
@@ -172,9 +166,10 @@ def pagerank_run(
     per-vertex relative change is below it too), or after ``max_iter`` steps,
     keeping that step's ranks.
 
-    Progress is kept in ``run_dir``: calling again with the same folder resumes
-    after the last completed step. ``step_budget`` caps the steps performed by
-    this call, for time-boxed runs.
+    Progress is kept in ``run_dir``: each step writes the vertex state, then
+    the group table that marks the step complete. Calling again with the same
+    folder resumes after the last completed step; ``step_budget`` caps the
+    steps performed by this call, for time-boxed runs.
     """
     check_parameters(alpha, max_iter, tol)
     spark = edges.sparkSession
@@ -185,43 +180,46 @@ def pagerank_run(
         groups = [_ONE_GROUP]
     run_dir = run_dir or new_run_dir(spark, "pagerank")
     edges = graph.drop_self_loops(edges.select(*groups, "src", "dst", "weight"))
+    key_types = ", ".join(f"{g} {dict(edges.dtypes)[g]}" for g in groups)
 
-    # Loop invariants: pair weights (parallel rows added), source totals, vertices.
+    # Loop invariants, written once: vertices with their out-weight, and the pair table.
     pairs = edges.groupBy(*groups, "src", "dst").agg(F.sum("weight").alias("w"))
-    out = pairs.groupBy(*groups, F.col("src").alias("id")).agg(
-        F.sum("w").alias("out_weight"), F.count(F.lit(1)).alias("n_pairs")
+    base_path = f"{run_dir}/vertices"
+    base = read_parquet_or_none(spark, base_path)
+    if base is None:
+        out = pairs.groupBy(*groups, F.col("src").alias("id")).agg(
+            F.sum("w").alias("out_weight"), F.count(F.lit(1)).alias("n_pairs")
+        )
+        verts = pairs.select(*groups, F.explode(F.array("src", "dst")).alias("id")).distinct()
+        verts.join(out, groups + ["id"], "left").write.parquet(f"{base_path}/attempt=a{uuid.uuid4().hex}")
+        base = spark.read.parquet(base_path).drop("attempt")
+    hot_src = find_hot_keys(
+        base.where(F.col("n_pairs").isNotNull()).select(*groups, F.col("id").alias("src"), "n_pairs"),
+        groups + ["src"], "n_pairs", piece_rows, max_hot_keys,
     )
-    hot_src = find_hot_keys(out, groups + ["id"], "n_pairs", piece_rows, max_hot_keys)
-    hot_src_by_src = type(hot_src)(hot_src.table.withColumnRenamed("id", "src"), groups + ["src"], hot_src.piece_rows)
+    sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
+    hot_groups = find_hot_keys(sizes, groups, "n", piece_rows, max_hot_keys)
     matrix_path = f"{run_dir}/matrix"
     matrix = read_parquet_or_none(spark, matrix_path)
     if matrix is None:
-        add_salt(pairs, hot_src_by_src, ["dst"], "salt").write.mode("error").parquet(matrix_path)
-        matrix = spark.read.parquet(matrix_path)
-
-    verts = pairs.select(*groups, F.explode(F.array("src", "dst")).alias("id")).distinct()
-    sizes = verts.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    hot_groups = find_hot_keys(sizes, groups, "n", piece_rows, max_hot_keys)
-
-    progress_path = f"{run_dir}/progress"
-    progress = read_parquet_or_none(spark, progress_path, _PROGRESS_SCHEMA)
-    done_rows = progress.orderBy("step").collect() if progress is not None else []
-    if done_rows:
-        last = done_rows[-1]
-        step = int(last["step"])
-        state = spark.read.parquet(last["state_path"]).drop("prev_rank")
-        group_table = spark.read.parquet(last["groups_path"])
+        add_salt(pairs, hot_src, ["dst"], "salt").write.parquet(f"{matrix_path}/attempt=a{uuid.uuid4().hex}")
+        matrix = spark.read.parquet(matrix_path).drop("attempt")
+
+    progress = _group_tables(spark, run_dir)
+    step = int(progress.agg(F.max("step")).first()[0]) if progress is not None else -1
+    if step >= 0:
+        group_table = progress.where(F.col("step") == step).drop("step", "attempt")
+        state = spark.read.parquet(group_table.select("state_path").first()[0]).drop("prev_rank")
     else:
         step = 0
-        base = verts.join(out, groups + ["id"], "left").select(
-            *groups, "id", "out_weight", hot_src.salts_for(F.coalesce("n_pairs", F.lit(0))).alias("n_salts")
+        start = add_salt(
+            base.select(*groups, "id", "out_weight", hot_src.salts_for(F.coalesce("n_pairs", F.lit(0))).alias("n_salts")),
+            hot_groups, ["id"], "gpiece",
         )
-        start = add_salt(base, hot_groups, ["id"], "gpiece")
-        t0 = sizes.select(*groups, "n")
-        start = start.join(_fanned(t0, hot_groups, ungrouped), groups + ["gpiece"]).select(
+        start = start.join(_fanned(sizes, hot_groups, ungrouped), groups + ["gpiece"]).select(
             *groups, "id", "out_weight", "n_salts", "gpiece", (F.lit(1.0) / F.col("n")).alias("rank")
         )
-        state_path = f"{run_dir}/state/step=0/{uuid.uuid4().hex}"
+        state_path = f"{run_dir}/state/step=0/attempt=a{uuid.uuid4().hex}"
         start.write.parquet(state_path)
         state = spark.read.parquet(state_path)
         dangles = F.col("out_weight").isNull()
@@ -229,11 +227,11 @@ def pagerank_run(
             F.count(F.lit(1)).alias("n"),
             F.sum(F.when(dangles, F.col("rank")).otherwise(0.0)).alias("dsum"),
             F.sum("rank").alias("rsum"),
-        ).select(*groups, "n", "dsum", "rsum", F.lit(0).alias("steps"), F.lit(True).alias("active"))
-        groups_path = f"{run_dir}/groups/step=0/{uuid.uuid4().hex}"
-        group_table.write.parquet(groups_path)
-        group_table = spark.read.parquet(groups_path)
-        _record(spark, progress_path, 0, state_path, groups_path, None, None)
+        ).select(
+            *groups, "n", "dsum", "rsum", F.lit(0).alias("steps"), F.lit(None).cast("double").alias("l1"),
+            F.lit(False).alias("converged"), F.lit(True).alias("active"), F.lit(state_path).alias("state_path"),
+        )
+        group_table = _write_group_table(group_table, run_dir, 0)
 
     performed = 0
     active_left = group_table.where("active").limit(1).count() > 0
@@ -260,7 +258,7 @@ def pagerank_run(
             step_rank(alpha, F.col("rank"), dangles, F.col("m"), F.col("n"), F.col("dsum"), F.col("rsum")).alias("rank"),
             F.col("rank").alias("prev_rank"),
         )
-        state_path = f"{run_dir}/state/step={step}/{uuid.uuid4().hex}"
+        state_path = f"{run_dir}/state/step={step}/attempt=a{uuid.uuid4().hex}"
         new.write.parquet(state_path)
         new = spark.read.parquet(state_path)
 
@@ -283,58 +281,49 @@ def pagerank_run(
             "l1",
             stopped.alias("converged"),
             (~(stopped | (F.col("steps") + 1 >= F.lit(max_iter)))).alias("active"),
+            F.lit(state_path).alias("state_path"),
         )
-        groups_path = f"{run_dir}/groups/step={step}/{uuid.uuid4().hex}"
-        next_groups.write.parquet(groups_path)
-        group_table = spark.read.parquet(groups_path)
-
-        final_path = runs_path = None
-        ended = group_table.where(~F.col("active"))
-        if ended.limit(1).count() > 0:
-            final_path = f"{run_dir}/final/step={step}/{uuid.uuid4().hex}"
-            new.join(_fanned(ended.select(*groups), hot_groups, ungrouped), groups + ["gpiece"]).select(
-                *groups, "id", "rank"
-            ).write.parquet(final_path)
-            runs_path = f"{run_dir}/runs/step={step}/{uuid.uuid4().hex}"
-            ended.select(
-                *groups, "steps", "l1", "converged", F.col("n").alias("n_vertices"), F.col("rsum").alias("rank_sum")
-            ).write.parquet(runs_path)
-        _record(spark, progress_path, step, state_path, groups_path, final_path, runs_path)
+        group_table = _write_group_table(next_groups, run_dir, step)
         state = new.drop("prev_rank")
         performed += 1
         active_left = group_table.where("active").limit(1).count() > 0
 
-    progress = spark.read.schema(_PROGRESS_SCHEMA).parquet(progress_path)
-    finals = [r["final_path"] for r in progress.where(F.col("final_path").isNotNull()).collect()]
-    runs_paths = [r["runs_path"] for r in progress.where(F.col("runs_path").isNotNull()).collect()]
-    key_schema = ", ".join(f"{g} {dict(edges.dtypes)[g]}" for g in groups)
-    if finals:
-        ranks = spark.read.parquet(*finals)
-        runs = spark.read.parquet(*runs_paths)
-    else:
-        ranks = spark.createDataFrame([], f"{key_schema}, id BIGINT, rank DOUBLE")
-        runs = spark.createDataFrame(
-            [], f"{key_schema}, steps INT, l1 DOUBLE, converged BOOLEAN, n_vertices BIGINT, rank_sum DOUBLE"
-        )
+    ended = _group_tables(spark, run_dir).where(~F.col("active"))
+    parts = []
+    for row in ended.select("step", "state_path").distinct().collect():
+        who = ended.where(F.col("step") == row["step"]).select(*groups)
+        st = spark.read.parquet(row["state_path"])
+        parts.append(st.join(_fanned(who, hot_groups, ungrouped), groups + ["gpiece"]).select(*groups, "id", "rank"))
+    ranks = parts[0] if parts else spark.createDataFrame([], f"{key_types}, id BIGINT, rank DOUBLE")
+    for p in parts[1:]:
+        ranks = ranks.unionByName(p)
+    runs = ended.select(
+        *groups,
+        F.col("steps").cast("int").alias("steps"),
+        "l1",
+        "converged",
+        F.col("n").cast("bigint").alias("n_vertices"),
+        F.col("rsum").alias("rank_sum"),
+    )
     if ungrouped:
         ranks = ranks.drop(_ONE_GROUP)
         runs = runs.drop(_ONE_GROUP)
-    runs = runs.withColumn("steps", F.col("steps").cast("int")).withColumn("n_vertices", F.col("n_vertices").cast("bigint"))
     return PageRankRun(ranks, runs, run_dir, not active_left, list(group_cols or []))
 
 
+def _write_group_table(table: DataFrame, run_dir: str, step: int) -> DataFrame:
+    """Write one step's group table; its commit marks the step as complete."""
+    path = f"{run_dir}/groups/step={step}/attempt=a{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
+
+
 def _fanned(table: DataFrame, hot_groups, ungrouped: bool) -> DataFrame:
     """Per-group scalars repeated once per piece of a hot group; broadcast when there is one group."""
     fanned = fan_out(table, hot_groups, "gpiece")
     return F.broadcast(fanned) if ungrouped else fanned
 
 
-def _record(spark: SparkSession, path: str, step: int, state_path, groups_path, final_path, runs_path) -> None:
-    """Append one progress row; written last, so it marks the step as complete."""
-    row = [(step, state_path, groups_path, final_path, runs_path)]
-    spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(path)
-
-
 def pagerank(
     edges: DataFrame, alpha: float = 0.15, max_iter: int = 10, tol: float = 0.01, run_dir: str | None = None
 ) -> PageRankRun:
