@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from types import ModuleType
+
+from pyspark import cloudpickle
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -51,3 +54,12 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = No
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None
         raise
+
+
+def ship_with_tasks(module: ModuleType) -> None:
+    """Send the Python functions of ``module`` to tasks by value.
+
+    Functions run by Python workers (pandas batch and state functions) are then
+    usable on executors where this package is not installed.
+    """
+    cloudpickle.register_pickle_by_value(module)
