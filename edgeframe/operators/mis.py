@@ -116,7 +116,7 @@ def maximal_independent_set(
     if done >= 0:
         mark = marks.where(F.col("round") == done).first()
         state = spark.read.parquet(mark["state_path"])
-        remaining = spark.read.parquet(mark["edges_path"])
+        remaining = spark.read.parquet(mark["edges_path"]).select(*g, "src", "dst", "s_src", "s_dst")
         undecided = int(mark["n_undecided"])
         r = done
     else:

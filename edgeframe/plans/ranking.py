@@ -175,3 +175,12 @@ _SQL_DIR = Path(__file__).parent
 
 PAGERANK_TEN_STEPS_SQL = (_SQL_DIR / "pagerank_ten_steps.sql").read_text()
 PAGERANK_THRESHOLDED_SQL = (_SQL_DIR / "pagerank_thresholded.sql").read_text()
+UNIFORM_RANKS_SQL = (_SQL_DIR / "uniform_ranks.sql").read_text()
+PROPAGATE_SQL = (_SQL_DIR / "propagate.sql").read_text()
+DANGLING_SHARE_SQL = (_SQL_DIR / "dangling_share.sql").read_text()
+PAGERANK_STEP_SQL = (_SQL_DIR / "pagerank_step.sql").read_text()
+L1_DISTANCE_SQL = (_SQL_DIR / "l1_distance.sql").read_text()
+PAGERANK_TRACE_SQL = (_SQL_DIR / "pagerank_trace.sql").read_text()
+PAGERANK_RUN_STATS_SQL = (_SQL_DIR / "pagerank_run_stats.sql").read_text()
+DANGLING_RANK_SHARE_SQL = (_SQL_DIR / "dangling_rank_share.sql").read_text()
+TOP_RANKED_VERTICES_SQL = (_SQL_DIR / "top_ranked_vertices.sql").read_text()
