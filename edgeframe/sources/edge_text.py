@@ -23,7 +23,7 @@ def text_lines(spark: SparkSession, path: str) -> DataFrame:
     whose meaning depends on line order; :func:`read_edges` reads large edge
     lists line by line instead, split across tasks.
     """
-    files = spark.read.option("wholetext", "true").text(path).select(
+    files = spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file_name"), F.col("value")
     )
     body = F.regexp_replace("value", "\\n$", "")
@@ -144,7 +144,8 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
         F.lit("bad edge line ("), F.col("reason"), F.lit(") in "), F.col("file_name"), F.lit(": "),
         F.substring(F.col("line"), 1, 200),
     )
-    return _fail_on(parsed, F.col("reason").isNotNull(), message).select("src", "dst", "weight")
+    bad = F.col("reason").isNotNull() & (F.col("reason") != "blank")
+    return _fail_on(parsed, bad, message).select("src", "dst", "weight")
 
 
 def read_undirected_edges(spark: SparkSession, path: str) -> DataFrame:
@@ -155,7 +156,8 @@ def read_undirected_edges(spark: SparkSession, path: str) -> DataFrame:
     """
     tagged = _pair_sections(text_lines(spark, path)).where(F.col("section") == "graph")
     message = F.concat(F.lit("bad pair line at "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    return _fail_on(tagged, ~F.col("good"), message).select(
+    bad = (F.col("section") == "graph") & ~F.col("good")
+    return _fail_on(tagged, bad, message).select(
         F.col("u").alias("src"), F.col("v").alias("dst"), F.col("delay").cast("double").alias("weight")
     )
 
@@ -163,7 +165,8 @@ def read_undirected_edges(spark: SparkSession, path: str) -> DataFrame:
 def _fail_on(df: DataFrame, bad, message) -> DataFrame:
     """Keep ``df`` unchanged but fail the query on the first row where ``bad`` holds.
 
-    The check is a filter, so column pruning cannot remove it.
+    The check is a filter, so column pruning cannot remove it. Filters may be
+    merged and reordered, so ``bad`` must hold only for rows the caller keeps.
     """
     return df.where(F.coalesce(F.when(bad, F.raise_error(message)).cast("boolean"), F.lit(True)))
 
