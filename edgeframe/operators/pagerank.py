@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, add_salt, balanced_lookup_join, fan_out, find_hot_keys
-from edgeframe.runtime import new_run_dir, read_parquet_or_none
+from edgeframe.runtime import checkpoint_keeping_layout, new_run_dir, read_parquet_or_none
 
 _ONE_GROUP = "_grp"
 
@@ -199,11 +199,15 @@ def pagerank_run(
     )
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     hot_groups = find_hot_keys(sizes, groups, "n", piece_rows, max_hot_keys)
-    matrix_path = f"{run_dir}/matrix"
-    matrix = read_parquet_or_none(spark, matrix_path)
-    if matrix is None:
-        add_salt(pairs, hot_src, ["dst"], "salt").write.parquet(f"{matrix_path}/attempt=a{uuid.uuid4().hex}")
-        matrix = spark.read.parquet(matrix_path).drop("attempt")
+    # The pair table is the big loop invariant. It is hash-partitioned and sorted
+    # by the propagate join key once and checkpointed, which keeps that layout,
+    # so every step shuffles only the per-vertex rank shares, not the edges.
+    # An ungrouped run's group column is a constant, which the optimizer would
+    # fold out of the partitioning, so it is left out of the pair table.
+    join_keys = ([] if ungrouped else groups) + ["src", "salt"]
+    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    salted_pairs = add_salt(pairs, hot_src, ["dst"], "salt").select(*join_keys, "dst", "w")
+    matrix = checkpoint_keeping_layout(salted_pairs.repartition(n_parts, *join_keys).sortWithinPartitions(*join_keys))
 
     progress = _group_tables(spark, run_dir)
     step = int(progress.agg(F.max("step")).first()[0]) if progress is not None else -1
@@ -245,7 +249,7 @@ def pagerank_run(
             F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)).alias("salt"),
             (F.col("rank") / F.col("out_weight")).alias("share"),
         )
-        mass = matrix.join(contrib, groups + ["src", "salt"]).groupBy(*groups, F.col("dst").alias("id")).agg(
+        mass = matrix.join(contrib, join_keys).groupBy(*groups, F.col("dst").alias("id")).agg(
             F.sum(F.col("w") * F.col("share")).alias("m")
         )
         dangles = F.col("out_weight").isNull()

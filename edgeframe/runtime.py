@@ -45,6 +45,26 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
+    """Reliable checkpoint that keeps ``df``'s hash partitioning and sort order.
+
+    An adaptive plan reports its output partitioning only after it has run, so
+    a checkpoint taken under adaptive execution forgets it and every later
+    join re-shuffles the table. The checkpoint is therefore materialised with
+    adaptive execution off for this one action, and the setting is restored.
+    Later joins on the same keys then shuffle only their other side.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet folder, or return None when it does not exist yet."""
     try:
