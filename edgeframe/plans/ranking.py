@@ -62,15 +62,16 @@ def pagerank_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pagerank_fixed_point(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stationary ranks: steps run until the L1 change is below 1e-11 and every
-    vertex's relative change below 1e-10.
+    """Stationary ranks to within 1e-8 in L1 and 1e-6 relative per vertex.
 
-    The step map contracts L1 distances by ``1 - alpha``, so the remaining error
-    is at most ``(1 - alpha) / alpha`` times the last change. Progress is written
-    every step, so a long run can resume.
+    The step map contracts L1 distances by ``1 - alpha``, so the remaining L1
+    error is at most ``(1 - alpha) / alpha`` (5.67) times the last change.
+    Steps run until the L1 change is below 1e-10 and every vertex's relative
+    change below 1e-8, a margin of about 17 on both targets. Progress is
+    written every step, so a long run can resume.
     """
     run = pr.pagerank_run(
-        cleaned_links(spark, tables_dir), ALPHA, max_iter=2000, tol=1e-11, relative_tol=1e-10
+        cleaned_links(spark, tables_dir), ALPHA, max_iter=2000, tol=1e-10, relative_tol=1e-8
     )
     return run.ranks
 
