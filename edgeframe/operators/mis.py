@@ -19,7 +19,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.functions.hashing import priority as draw
@@ -181,23 +181,31 @@ def _mark(spark, run_dir: str, r: int, state_path: str, edges_path: str, undecid
     )
 
 
-def round_summary(members: DataFrame) -> DataFrame:
-    """Per round: joined, excluded, and vertices left undecided after it.
+def round_summary(members: DataFrame, group_cols: list[str] | None = None) -> DataFrame:
+    """Per round (and per group): joined, excluded, and vertices left undecided after it.
 
-    The per-round counts are a small table (one row per round, at most the
-    round cap), so the running total runs over that table only.
+    The per-round counts are a small table (one row per group and round, at
+    most the round cap per group), so the running total runs over that table
+    only, partitioned by group; each group's vertex total is one aggregate
+    joined back on the group key.
     """
-    from pyspark.sql import Window
-
-    per = members.where(F.col("decided_round").isNotNull()).groupBy(F.col("decided_round").alias("round")).agg(
+    groups = list(group_cols or [])
+    per = members.where(F.col("decided_round").isNotNull()).groupBy(*groups, F.col("decided_round").alias("round")).agg(
         F.count(F.when(F.col("in_set"), 1)).alias("n_joined"),
         F.count(F.when(~F.col("in_set"), 1)).alias("n_excluded"),
     )
-    total = members.count()
-    running = F.sum(F.col("n_joined") + F.col("n_excluded")).over(Window.orderBy("round").rowsBetween(Window.unboundedPreceding, 0))
+    order = Window.partitionBy(*groups).orderBy("round").rowsBetween(Window.unboundedPreceding, 0)
+    running = F.sum(F.col("n_joined") + F.col("n_excluded")).over(order)
+    if groups:
+        totals = members.groupBy(*groups).agg(F.count(F.lit(1)).alias("n_total"))
+        per = per.join(totals, groups)
+        total = F.col("n_total")
+    else:
+        total = F.lit(members.count())
     return per.select(
+        *groups,
         F.col("round").cast("int").alias("round"),
         F.col("n_joined").cast("bigint").alias("n_joined"),
         F.col("n_excluded").cast("bigint").alias("n_excluded"),
-        (F.lit(total) - running).cast("bigint").alias("n_left"),
+        (total - running).cast("bigint").alias("n_left"),
     )
