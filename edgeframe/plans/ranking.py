@@ -18,6 +18,7 @@ from edgeframe.plans.links import cleaned_links
 from edgeframe.runtime import new_run_dir
 from edgeframe.sources.edge_text import read_ranks, write_ranks
 from edgeframe.sources.links import invalid_links, valid_links
+from edgeframe.sources.random_graph import random_graph
 from edgeframe.tables import read_table
 
 ALPHA = 0.15
@@ -144,6 +145,50 @@ def dangling_rank_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def random_graph_baseline(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
+    """PageRank concentration of the link graph against a random graph of the same size.
+
+    The baseline is a seeded G(n, p) with the link graph's vertex count ``n``
+    and ``p`` its directed pair density ``pairs / (n (n - 1))``, stored in
+    both directions so its expected pair count equals the link graph's. Both
+    graphs are ranked in one grouped run with the job's parameters. Per graph:
+    vertices, distinct directed pairs, steps, convergence, the top vertex,
+    its rank as a multiple of the mean rank, and the rank on dangling
+    vertices. A hub far above the baseline's top is structure, not chance.
+    """
+    links = cleaned_links(spark, tables_dir)
+    n = int(graph.vertices(links).count())
+    pairs = int(links.select("src", "dst").distinct().count())
+    density = min(1.0, pairs / (n * (n - 1))) if n > 1 else 0.0
+    rnd = random_graph(spark, n, density, seed)
+    both = (
+        links.select(F.lit("links").alias("graph"), "src", "dst", "weight")
+        .unionByName(rnd.select(F.lit("random").alias("graph"), "src", "dst", "weight"))
+        .unionByName(rnd.select(F.lit("random").alias("graph"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
+    )
+    run = pr.pagerank_run(both, ALPHA, MAX_STEPS, THRESHOLD, group_cols=["graph"], run_dir=new_run_dir(spark, "pagerank-baseline"))
+    sources = both.select("graph", F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
+    per_graph = run.ranks.join(sources, ["graph", "id"], "left").groupBy("graph").agg(
+        F.count(F.lit(1)).alias("n_vertices"),
+        F.max_by(F.col("id"), F.struct(F.col("rank"), -F.col("id"))).alias("top_id"),
+        F.max("rank").alias("top_rank"),
+        F.sum("rank").alias("rank_sum"),
+        F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
+    )
+    edge_counts = both.select("graph", "src", "dst").distinct().groupBy("graph").agg(F.count(F.lit(1)).alias("n_edges"))
+    return per_graph.join(edge_counts, "graph").join(run.runs.select("graph", "steps", "converged"), "graph").select(
+        "graph",
+        F.col("n_vertices").cast("bigint").alias("n_vertices"),
+        F.col("n_edges").cast("bigint").alias("n_edges"),
+        "steps",
+        "converged",
+        "top_id",
+        "top_rank",
+        (F.col("top_rank") * F.col("n_vertices") / F.col("rank_sum")).alias("top_to_mean"),
+        "dangling_rank",
+    )
+
+
 def top_ranked_vertices(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` highest-ranked vertices of the job, with their degrees.
 

@@ -143,3 +143,40 @@ def test_single_step_building_blocks(spark):
     want = dense_pagerank(EXAMPLE, 0.15, 1)
     assert all(got[v] == pytest.approx(want[v], rel=1e-12) for v in want)
     assert pr.l1_distance(start, step).first()["l1"] == pytest.approx(L1_BY_STEP[0], abs=1e-10)
+
+
+@pytest.mark.parametrize("tables", ["sf0001", "odd_dir"])
+def test_random_baseline_matches_the_job_and_the_density(spark, request, tables):
+    from edgeframe.plans import links, ranking
+    from edgeframe.runtime import new_run_dir
+    from edgeframe.tables import read_table
+
+    tables_dir = request.getfixturevalue(tables)
+    rows = {r["graph"]: r for r in ranking.random_graph_baseline(spark, tables_dir).collect()}
+    assert set(rows) == {"links", "random"}
+
+    run = ranking.run_links_pagerank(spark, read_table(spark, tables_dir, "links"), new_run_dir(spark, "t-baseline"))
+    ranks = run.ranks.toPandas()
+    stats = run.runs.first()
+    cleaned = links.cleaned_links(spark, tables_dir)
+    has_out = set(cleaned.select("src").distinct().toPandas()["src"])
+    best = ranks.sort_values(["rank", "id"], ascending=[False, True]).iloc[0]
+    ln = rows["links"]
+    assert ln["n_vertices"] == len(ranks) == stats["n_vertices"]
+    assert ln["top_id"] == best["id"]
+    assert ln["top_rank"] == pytest.approx(best["rank"], rel=1e-9)
+    assert ln["dangling_rank"] == pytest.approx(ranks[~ranks["id"].isin(has_out)]["rank"].sum(), rel=1e-9, abs=1e-15)
+    assert (ln["steps"], ln["converged"]) == (stats["steps"], stats["converged"])
+
+    n = ln["n_vertices"]
+    pairs = cleaned.select("src", "dst").distinct().count()
+    assert ln["n_edges"] == pairs
+
+    # The baseline stores each random pair both ways, has no dangling vertex,
+    # and its pair count is a binomial draw around the link graph's.
+    rnd = rows["random"]
+    assert rnd["n_vertices"] <= n and 0 <= rnd["top_id"] < n
+    assert rnd["n_edges"] % 2 == 0 and rnd["dangling_rank"] == 0.0
+    p = pairs / (n * (n - 1))
+    mean, sd = pairs, 2 * np.sqrt(n * (n - 1) / 2 * p * (1 - p))
+    assert abs(rnd["n_edges"] - mean) <= 6 * sd + 2
