@@ -160,13 +160,17 @@ def random_graph_baseline(spark: SparkSession, tables_dir: str, seed: int = 42)
     n = int(graph.vertices(links).count())
     pairs = int(links.select("src", "dst").distinct().count())
     density = min(1.0, pairs / (n * (n - 1))) if n > 1 else 0.0
-    rnd = random_graph(spark, n, density, seed)
+    # The generated graph feeds the run and the per-graph counts, so it is
+    # written once to the run folder rather than regenerated by each reader.
+    run_dir = new_run_dir(spark, "pagerank-baseline")
+    random_graph(spark, n, density, seed).write.parquet(f"{run_dir}/random_graph")
+    rnd = spark.read.parquet(f"{run_dir}/random_graph")
     both = (
         links.select(F.lit("links").alias("graph"), "src", "dst", "weight")
         .unionByName(rnd.select(F.lit("random").alias("graph"), "src", "dst", "weight"))
         .unionByName(rnd.select(F.lit("random").alias("graph"), F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
     )
-    run = pr.pagerank_run(both, ALPHA, MAX_STEPS, THRESHOLD, group_cols=["graph"], run_dir=new_run_dir(spark, "pagerank-baseline"))
+    run = pr.pagerank_run(both, ALPHA, MAX_STEPS, THRESHOLD, group_cols=["graph"], run_dir=f"{run_dir}/run")
     sources = both.select("graph", F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     per_graph = run.ranks.join(sources, ["graph", "id"], "left").groupBy("graph").agg(
         F.count(F.lit(1)).alias("n_vertices"),
