@@ -90,3 +90,24 @@ def test_round_summary_counts(spark):
     rows = sorted(mis.round_summary(run.members).collect(), key=lambda r: r["round"])
     assert rows[-1]["n_left"] == 0
     assert sum(r["n_joined"] + r["n_excluded"] for r in rows) == 11
+
+
+def test_round_summary_per_group_matches_a_direct_count(spark):
+    # Member rows per file, including a file decided in one round and an undecided row.
+    rows = [
+        ("a", 1, True, 1), ("a", 2, False, 1), ("a", 3, True, 2), ("a", 4, False, 3), ("a", 5, None, None),
+        ("b", 1, True, 1), ("b", 2, False, 1),
+        ("c", 7, True, 2), ("c", 8, True, 2), ("c", 9, False, 2),
+    ]
+    members = spark.createDataFrame(rows, "file_name STRING, id BIGINT, in_set BOOLEAN, decided_round INT")
+    got = sorted(tuple(r) for r in mis.round_summary(members, ["file_name"]).collect())
+    expected = []
+    for f in sorted({r[0] for r in rows}):
+        mine = [r for r in rows if r[0] == f]
+        left = len(mine)
+        for rnd in sorted({r[3] for r in mine if r[3] is not None}):
+            joined = sum(1 for r in mine if r[3] == rnd and r[2])
+            excluded = sum(1 for r in mine if r[3] == rnd and r[2] is False)
+            left -= joined + excluded
+            expected.append((f, rnd, joined, excluded, left))
+    assert got == expected
