@@ -1,0 +1,39 @@
+"""Connected components of a link table by alternating large-star and small-star steps."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from edgeframe import runtime
+
+
+def _signature(edges: DataFrame) -> tuple:
+    """Count and order-free digest of an edge table, to see whether a round changed it."""
+    return tuple(edges.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Smallest id reachable from each linked id: columns ``node`` and ``root``.
+
+    ``edges`` has two bigint columns; direction, repeats and self-links don't
+    matter. Ids without a link to another id are left out. Every round points
+    nodes at smaller neighbours and roughly halves the depth of each tree, so
+    long chains need a logarithmic number of rounds. Rounds are checkpointed;
+    only a count and a digest reach Spark's driver.
+    """
+    a, b = (F.col(c) for c in edges.columns[:2])
+    table = runtime.checkpoint(edges.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    before = _signature(table)
+    while before[0]:
+        both = table.union(table.select("b", "a"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("m"))
+        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e")).select("e.*")
+        table = runtime.checkpoint(small.where("a != b").distinct())
+        after = _signature(table)
+        if after == before:
+            break
+        before = after
+    return table.select(F.col("a").alias("node"), F.col("b").alias("root"))
