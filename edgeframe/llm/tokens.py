@@ -10,6 +10,7 @@ such a cut; any other tokenizer file encodes whole texts.
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,8 +19,8 @@ import pyarrow.compute as pc
 
 #: White space beyond ASCII, and the cut mark itself: such texts are encoded whole.
 UNUSUAL = r"[\x01\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-BATCH_BYTES = 4 << 20
-MAX_WORDS = 400_000
+BATCH_BYTES = 8 << 20
+MAX_WORDS = 600_000
 
 
 def layout(tokenizer) -> str:
@@ -68,7 +69,7 @@ class TokenEncoder:
             plain = body.lower() if self.layout == "words" else body
             plain = plain if plain.isascii() else plain.translate(self.letters)
             lead = self.space if self.layout == "spaced" and len(body) < len(word) else ""
-            ids = np.array([t.id for t in self.model.tokenize(lead + plain)], dtype="<u4").tobytes()
+            ids = array("I", [t.id for t in self.model.tokenize(lead + plain)]).tobytes()
         else:
             ids = self.whole(word).tobytes()
         if len(self.words) >= MAX_WORDS:
