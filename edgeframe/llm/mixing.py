@@ -56,19 +56,17 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     all targets.
     """
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
+    total = cells.agg(F.sum("weight")).first()[0]
+    if not total:
+        return cells
     for _ in range(most_cycles):
-        total = cells.agg(F.sum("weight")).first()[0]
-        if not total:
-            return cells
-        off = F.lit(0.0)
+        cells = cells.withColumn("off", F.lit(0.0))
         for dimension, target in targets.items():
             sums = cells.groupBy(dimension).agg(F.sum("weight").alias("sum"))
             factor = F.when(F.col("sum") > 0, F.col("share") * F.lit(total) / F.col("sum"))
             factors = sums.join(target, dimension, "left").select(dimension, F.coalesce(factor, F.lit(0.0)).alias("factor"))
-            cells = cells.join(factors, dimension).withColumn("weight", F.col("weight") * F.col("factor"))
-            off = F.greatest(off, F.abs(F.col("factor") - 1))
-            cells = cells.withColumn("off", F.greatest(F.col("off"), off) if "off" in cells.columns else off).drop("factor")
-            off = F.lit(0.0)
+            scaled = {"weight": F.col("weight") * F.col("factor"), "off": F.greatest("off", F.abs(F.col("factor") - 1))}
+            cells = cells.join(factors, dimension).withColumns(scaled).drop("factor")
         cells = runtime.checkpoint(cells)
         worst = cells.where("weight > 0").agg(F.max("off")).first()[0]
         cells = cells.drop("off")
