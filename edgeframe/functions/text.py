@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z: in Java, $ also matches before a final line break.
 # Characters trimmed at both ends of a line: ASCII space, tab and carriage return.
-EDGE_TRIM = r"^[ \t\r]+|[ \t\r]+$"
+EDGE_TRIM = r"^[ \t\r]+|[ \t\r]+\z"
 # Fields are separated by runs of spaces and tabs.
 FIELD_SEPARATOR = r"[ \t]+"
 # A signed integer in ASCII digits; leading zeros allowed.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # A decimal number: optional sign, digits with optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 POSITIVE_INFINITY = float("inf")
 

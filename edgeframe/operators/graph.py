@@ -8,7 +8,7 @@ before the shuffle, and lookups against one-row-per-vertex tables go through
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.operators.skew import balanced_lookup_join
@@ -59,14 +59,28 @@ def parallel_edge_totals(edges: DataFrame) -> DataFrame:
     )
 
 
+def checked_weight() -> Column:
+    """The ``weight`` column; a null, NaN, infinite or negative one ends the job with an error that names it."""
+    weight = F.col("weight").cast("double")
+    fine = F.coalesce((weight >= 0) & (weight < float("inf")), F.lit(False))
+    message = F.concat(F.lit("edge weight must be finite and not negative, but is "), F.coalesce(weight.cast("string"), F.lit("null")))
+    return F.when(fine, weight).otherwise(F.raise_error(message).cast("double"))
+
+
+def total_weight(weight: str) -> Column:
+    """Sum of a source's out-weights; an error if it is zero, as no edge could be followed then."""
+    total = F.sum(weight)
+    return F.when(total > 0, total).otherwise(F.raise_error(F.lit("the out-weights of a vertex sum to zero")).cast("double"))
+
+
 def transition_matrix(edges: DataFrame) -> DataFrame:
     """Row-normalised transition probabilities: ``src, dst, prob``.
 
     Parallel rows add up first; each pair is then divided by its source's total
     out-weight. The join of pairs to source totals splits hub sources into pieces.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-    totals = pairs.groupBy("src").agg(F.sum("w").alias("out_weight"))
+    pairs = edges.groupBy("src", "dst").agg(F.sum(checked_weight()).alias("w"))
+    totals = pairs.groupBy("src").agg(total_weight("w").alias("out_weight"))
     joined = balanced_lookup_join(pairs, totals, ["src"], "inner", spread=["dst"])
     return joined.select("src", "dst", (F.col("w") / F.col("out_weight")).alias("prob"))
 

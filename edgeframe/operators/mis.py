@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.functions.hashing import priority as draw
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, HotKeys, add_salt, fan_out, find_hot_keys
-from edgeframe.runtime import new_run_dir, read_parquet_or_none
+from edgeframe.runtime import new_run_dir, read_finished
 
 SEED = 42
 MAX_ROUNDS = 100
@@ -101,7 +101,7 @@ def maximal_independent_set(
     edges = sym_edges.select(*g, "src", "dst")
 
     degrees_path = f"{run_dir}/degrees"
-    degrees = read_parquet_or_none(spark, degrees_path)
+    degrees = read_finished(spark, degrees_path)
     if degrees is None:
         edges.groupBy(*g, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree")).write.parquet(
             f"{degrees_path}/attempt=a{uuid.uuid4().hex}"
@@ -111,7 +111,7 @@ def maximal_independent_set(
     hot_src = HotKeys(hot.table.withColumnRenamed("id", "src"), g + ["src"], hot.piece_rows)
     hot_dst = HotKeys(hot.table.withColumnRenamed("id", "dst"), g + ["dst"], hot.piece_rows)
 
-    marks = read_parquet_or_none(spark, f"{run_dir}/rounds")
+    marks = read_finished(spark, f"{run_dir}/rounds")
     done = int(marks.agg(F.max("round")).first()[0]) if marks is not None else -1
     if done >= 0:
         mark = marks.where(F.col("round") == done).first()

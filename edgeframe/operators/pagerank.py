@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, add_salt, balanced_lookup_join, fan_out, find_hot_keys
-from edgeframe.runtime import checkpoint_keeping_layout, new_run_dir, read_parquet_or_none
+from edgeframe.runtime import checkpoint_keeping_layout, new_run_dir, read_finished
 
 _ONE_GROUP = "_grp"
 
@@ -143,7 +143,7 @@ class PageRankRun:
 
 def _group_tables(spark: SparkSession, run_dir: str) -> DataFrame | None:
     """All committed per-step group tables of a run, with their ``step`` (from the folder names)."""
-    return read_parquet_or_none(spark, f"{run_dir}/groups")
+    return read_finished(spark, f"{run_dir}/groups")
 
 
 def pagerank_run(
@@ -183,12 +183,12 @@ def pagerank_run(
     key_types = ", ".join(f"{g} {dict(edges.dtypes)[g]}" for g in groups)
 
     # Loop invariants, written once: vertices with their out-weight, and the pair table.
-    pairs = edges.groupBy(*groups, "src", "dst").agg(F.sum("weight").alias("w"))
+    pairs = edges.groupBy(*groups, "src", "dst").agg(F.sum(graph.checked_weight()).alias("w"))
     base_path = f"{run_dir}/vertices"
-    base = read_parquet_or_none(spark, base_path)
+    base = read_finished(spark, base_path)
     if base is None:
         out = pairs.groupBy(*groups, F.col("src").alias("id")).agg(
-            F.sum("w").alias("out_weight"), F.count(F.lit(1)).alias("n_pairs")
+            graph.total_weight("w").alias("out_weight"), F.count(F.lit(1)).alias("n_pairs")
         )
         verts = pairs.select(*groups, F.explode(F.array("src", "dst")).alias("id")).distinct()
         verts.join(out, groups + ["id"], "left").write.parquet(f"{base_path}/attempt=a{uuid.uuid4().hex}")

@@ -1,6 +1,6 @@
 """File-to-file weighted PageRank, runnable with ``spark-submit``.
 
-    spark-submit -m edgeframe.plans.pagerank_file_job EDGES OUT [ALPHA MAX_ITER TOL [MODE]]
+    spark-submit --py-files edgeframe.zip edgeframe/plans/pagerank_file_job.py EDGES OUT [ALPHA MAX_ITER TOL [MODE]]
 
 Reads ``src dst weight`` text files from EDGES, ranks the graph and writes
 unordered ``id rank`` text lines to OUT; prints the elapsed time (without
@@ -42,8 +42,7 @@ def main(argv: list[str]) -> None:
     mode = argv[5] if len(argv) > 5 else "error"
     spark = SparkSession.builder.appName("edgeframe-pagerank").getOrCreate()
     s = pagerank_job(spark, argv[0], argv[1], alpha, max_iter, tol, mode)
-    print(f"Ranking finished in {s['elapsed_seconds']:.3f} seconds with {s['steps']} steps "
-          f"(last L1 {s['l1']}, converged {s['converged']})")
+    print(" ".join(f"{name}={value}" for name, value in s.items()))
 
 
 if __name__ == "__main__":

@@ -7,15 +7,14 @@ and writes the ranks table, its run statistics and the rejected rows.
 
 from __future__ import annotations
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators import pagerank as pr
+from edgeframe.plans import statement
 from edgeframe.plans.links import cleaned_links
-from edgeframe.runtime import new_run_dir
+from edgeframe.runtime import new_run_dir, run_folder
 from edgeframe.sources.edge_text import read_ranks, write_ranks
 from edgeframe.sources.links import invalid_links, valid_links
 from edgeframe.sources.random_graph import random_graph
@@ -96,7 +95,7 @@ def run_links_pagerank(
     earlier output).
     """
     run = pr.pagerank_run(
-        graph.drop_self_loops(valid_links(links)), alpha, max_iter, tol, run_dir=f"{out_dir}/run", step_budget=step_budget
+        graph.drop_self_loops(valid_links(links)), alpha, max_iter, tol, run_dir=run_folder(spark, out_dir, mode), step_budget=step_budget
     )
     if not run.finished:
         return run
@@ -140,7 +139,7 @@ def dangling_rank_share(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_vertices"),
         F.count(F.col("dangles")).alias("n_dangling"),
         F.coalesce(F.sum(F.when(F.col("dangles"), F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
-        F.max_by(F.col("id"), F.struct(F.col("rank"), -F.col("id"))).alias("top_id"),
+        F.max_by(F.col("id"), F.struct(F.col("rank"), F.bitwise_not("id"))).alias("top_id"),
         F.max("rank").alias("top_rank"),
     )
 
@@ -174,7 +173,7 @@ def random_graph_baseline(spark: SparkSession, tables_dir: str, seed: int = 42)
     sources = both.select("graph", F.col("src").alias("id")).distinct().withColumn("has_out", F.lit(True))
     per_graph = run.ranks.join(sources, ["graph", "id"], "left").groupBy("graph").agg(
         F.count(F.lit(1)).alias("n_vertices"),
-        F.max_by(F.col("id"), F.struct(F.col("rank"), -F.col("id"))).alias("top_id"),
+        F.max_by(F.col("id"), F.struct(F.col("rank"), F.bitwise_not("id"))).alias("top_id"),
         F.max("rank").alias("top_rank"),
         F.sum("rank").alias("rank_sum"),
         F.coalesce(F.sum(F.when(F.col("has_out").isNull(), F.col("rank"))), F.lit(0.0)).alias("dangling_rank"),
@@ -221,16 +220,15 @@ def write_ranks_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ranks(spark, path, fmt="text")
 
 
-_SQL_DIR = Path(__file__).parent
 
-PAGERANK_TEN_STEPS_SQL = (_SQL_DIR / "pagerank_ten_steps.sql").read_text()
-PAGERANK_THRESHOLDED_SQL = (_SQL_DIR / "pagerank_thresholded.sql").read_text()
-UNIFORM_RANKS_SQL = (_SQL_DIR / "uniform_ranks.sql").read_text()
-PROPAGATE_SQL = (_SQL_DIR / "propagate.sql").read_text()
-DANGLING_SHARE_SQL = (_SQL_DIR / "dangling_share.sql").read_text()
-PAGERANK_STEP_SQL = (_SQL_DIR / "pagerank_step.sql").read_text()
-L1_DISTANCE_SQL = (_SQL_DIR / "l1_distance.sql").read_text()
-PAGERANK_TRACE_SQL = (_SQL_DIR / "pagerank_trace.sql").read_text()
-PAGERANK_RUN_STATS_SQL = (_SQL_DIR / "pagerank_run_stats.sql").read_text()
-DANGLING_RANK_SHARE_SQL = (_SQL_DIR / "dangling_rank_share.sql").read_text()
-TOP_RANKED_VERTICES_SQL = (_SQL_DIR / "top_ranked_vertices.sql").read_text()
+PAGERANK_TEN_STEPS_SQL = statement("pagerank_ten_steps.sql")
+PAGERANK_THRESHOLDED_SQL = statement("pagerank_thresholded.sql")
+UNIFORM_RANKS_SQL = statement("uniform_ranks.sql")
+PROPAGATE_SQL = statement("propagate.sql")
+DANGLING_SHARE_SQL = statement("dangling_share.sql")
+PAGERANK_STEP_SQL = statement("pagerank_step.sql")
+L1_DISTANCE_SQL = statement("l1_distance.sql")
+PAGERANK_TRACE_SQL = statement("pagerank_trace.sql")
+PAGERANK_RUN_STATS_SQL = statement("pagerank_run_stats.sql")
+DANGLING_RANK_SHARE_SQL = statement("dangling_rank_share.sql")
+TOP_RANKED_VERTICES_SQL = statement("top_ranked_vertices.sql")

@@ -76,6 +76,29 @@ def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = No
         raise
 
 
+def run_folder(spark: SparkSession, out_dir: str, mode: str) -> str:
+    """Where a job that writes to ``out_dir`` keeps its progress.
+
+    Normally that is a folder beside the output, so that the next call resumes.
+    A call that overwrites earlier output starts afresh: its input may differ.
+    """
+    return new_run_dir(spark, "overwrite") if mode == "overwrite" else f"{out_dir}/run"
+
+
+def read_finished(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read the attempts under ``path`` that were written to their end, or None without any.
+
+    Spark marks a finished write with ``_SUCCESS``; folders without it may lack files.
+    """
+    jvm = spark.sparkContext._jvm
+    found = []
+    for depth in ("*", "*/*"):
+        marks = jvm.org.apache.hadoop.fs.Path(f"{path}/{depth}/_SUCCESS")
+        files = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+        found += [f.getPath().getParent().toString() for f in files or []]
+    return spark.read.option("basePath", path).parquet(*found) if found else None
+
+
 def ship_with_tasks(module: ModuleType) -> None:
     """Send the Python functions of ``module`` to tasks by value.
 

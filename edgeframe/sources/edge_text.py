@@ -142,7 +142,7 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
     parsed = _parsed_link_lines(raw).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
     message = F.concat(
         F.lit("bad edge line ("), F.col("reason"), F.lit(") in "), F.col("file_name"), F.lit(": "),
-        F.substring(F.col("line"), 1, 200),
+        F.col("line"),
     )
     bad = F.col("reason").isNotNull() & (F.col("reason") != "blank")
     return _fail_on(parsed, bad, message).select("src", "dst", "weight")

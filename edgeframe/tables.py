@@ -38,10 +38,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Open a landed table as a streaming source.
 
-    The file source watches the tables folder and picks up only files named
-    like the table, so new part files dropped next to it are streamed too.
+    The table may be one file or a folder of part files; files that arrive in
+    the folder later are streamed too. The last letter stands in brackets
+    because the file source takes a single file only from a pattern.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(tables_dir)
+    return reader.parquet(f"{table_path(tables_dir, name)[:-1]}[t]")

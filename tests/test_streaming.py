@@ -35,17 +35,18 @@ def rows(df):
 
 def staged(spark, scratch, src_dir, name, parts, sort_by=None):
     """Yield the stream twice: first over part of the files, then over all of them."""
-    feed = os.path.join(scratch, "feed")
+    tables = os.path.join(scratch, "feed")
+    feed = os.path.join(tables, f"{name}.parquet")
     hold = os.path.join(scratch, "hold")
     os.makedirs(feed)
     os.makedirs(hold)
     paths = split_table(src_dir, name, hold, parts, sort_by)
     for p in paths[: parts // 2]:
         os.link(p, os.path.join(feed, os.path.basename(p)))
-    yield stream_table(spark, feed, name, max_files_per_trigger=1)
+    yield stream_table(spark, tables, name, max_files_per_trigger=1)
     for p in paths[parts // 2:]:
         os.link(p, os.path.join(feed, os.path.basename(p)))
-    yield stream_table(spark, feed, name, max_files_per_trigger=1)
+    yield stream_table(spark, tables, name, max_files_per_trigger=1)
 
 
 def test_out_degrees_survive_restart(spark, sf0001, scratch):
