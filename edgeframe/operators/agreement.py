@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe.operators.skew import balanced_lookup_join
+from edgeframe.runtime import checkpoint
 
 
 def group_leaders(members: DataFrame, group: str, member: str) -> DataFrame:
@@ -25,7 +26,7 @@ def group_leaders(members: DataFrame, group: str, member: str) -> DataFrame:
 
 def label_leaders(members: DataFrame, group: str, member: str) -> DataFrame:
     """Every distinct non-null (group, id) with its group's leader: ``group, id, leader_id, is_leader``."""
-    ids = members.where(F.col(member).isNotNull()).select(group, member).distinct()
+    ids = checkpoint(members.where(F.col(member).isNotNull()).select(group, member).distinct())
     leaders = ids.groupBy(group).agg(F.max(member).alias("leader_id"))
     labelled = balanced_lookup_join(ids, leaders, [group], "inner", spread=[member])
     return labelled.select(group, member, "leader_id", (F.col(member) == F.col("leader_id")).alias("is_leader"))

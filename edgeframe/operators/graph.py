@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.operators.skew import balanced_lookup_join
+from edgeframe.operators.skew import balanced_lookup_join, find_hot_keys, hot_keys_of
+from edgeframe.runtime import checkpoint
 
 
 def drop_self_loops(edges: DataFrame) -> DataFrame:
@@ -78,10 +79,12 @@ def transition_matrix(edges: DataFrame) -> DataFrame:
 
     Parallel rows add up first; each pair is then divided by its source's total
     out-weight. The join of pairs to source totals splits hub sources into pieces.
+    Pairs and totals are checkpointed, so neither is computed twice.
     """
-    pairs = edges.groupBy("src", "dst").agg(F.sum(checked_weight()).alias("w"))
-    totals = pairs.groupBy("src").agg(total_weight("w").alias("out_weight"))
-    joined = balanced_lookup_join(pairs, totals, ["src"], "inner", spread=["dst"])
+    pairs = checkpoint(edges.groupBy("src", "dst").agg(F.sum(checked_weight()).alias("w")))
+    totals = checkpoint(pairs.groupBy("src").agg(total_weight("w").alias("out_weight"), F.count("*").alias("n_pairs")))
+    hot = find_hot_keys(totals, ["src"], "n_pairs")
+    joined = balanced_lookup_join(pairs, totals, ["src"], "inner", spread=["dst"], hot=hot)
     return joined.select("src", "dst", (F.col("w") / F.col("out_weight")).alias("prob"))
 
 
@@ -110,8 +113,9 @@ def remove_vertices(edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Rows whose two ends are both outside ``ids`` (a table with column ``id``)."""
     drop_src = ids.select(F.col("id").alias("src")).distinct()
     drop_dst = ids.select(F.col("id").alias("dst")).distinct()
+    hot_dst = hot_keys_of(edges, ["dst"])  # counted on the input, so the first join runs only once
     kept = balanced_lookup_join(edges, drop_src, ["src"], "left_anti", spread=["dst"])
-    return balanced_lookup_join(kept, drop_dst, ["dst"], "left_anti", spread=["src"])
+    return balanced_lookup_join(kept, drop_dst, ["dst"], "left_anti", spread=["src"], hot=hot_dst)
 
 
 def vertex_degree_profile(edges: DataFrame) -> DataFrame:

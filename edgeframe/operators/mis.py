@@ -8,10 +8,12 @@ the graph. Draws depend only on seed, round and id, so the result does not
 depend on partitioning or row order, and a resumed run draws what an
 uninterrupted one would have drawn.
 
-Each round is three joins of the remaining edge table to the undecided
-vertices, one partial aggregate (the best neighbour of each vertex) and one
-write of the new vertex state and the shrunken edge table. Hub vertices have
-their edge rows split into pieces for these joins (see :mod:`.skew`).
+A priority follows from seed, round and id alone, so each edge row tells by
+itself which end beats the other, without a join. A round collects the beaten
+vertices, joins the edges to the winners to find the excluded neighbours, writes
+the new vertex state, and then writes the edges between vertices that are still
+undecided. Hub vertices have their edge rows split into pieces for these joins
+(see :mod:`.skew`).
 """
 
 from __future__ import annotations
@@ -23,8 +25,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.functions.hashing import priority as draw
-from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, HotKeys, add_salt, fan_out, find_hot_keys
-from edgeframe.runtime import new_run_dir, read_finished
+from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, HotKeys, add_salt, balanced_lookup_join, fan_out, find_hot_keys, hot_keys_of
+from edgeframe.runtime import new_run_dir, own_run_dir, read_finished
 
 SEED = 42
 MAX_ROUNDS = 100
@@ -45,21 +47,30 @@ def random_priorities(vertices: DataFrame, seed: int = SEED, round_no: int = 1)
     return vertices.select("id", draw(seed, round_no, F.col("id")).alias("priority"))
 
 
-def _pair(prio: Column, vid: Column) -> Column:
-    return F.struct(prio.alias("p"), vid.alias("i"))
+def _beats(priority: Column, vertex: Column, other_priority: Column, other: Column) -> Column:
+    """Whether ``vertex`` beats ``other``: the larger priority wins, and the larger id on a tie."""
+    return (priority > other_priority) | ((priority == other_priority) & (vertex > other))
+
+
+def _as_ends(hubs: HotKeys, group_cols: list[str]) -> tuple[HotKeys, HotKeys]:
+    """The hub table keyed by ``src`` and by ``dst``; a symmetric graph has the same hubs at both ends."""
+    return tuple(HotKeys(hubs.table.withColumnRenamed("id", end), [*group_cols, end], hubs.piece_rows) for end in ("src", "dst"))
 
 
 def local_maxima(priorities: DataFrame, sym_edges: DataFrame) -> DataFrame:
     """Vertices whose (priority, id) beats every neighbour present in ``priorities``: ``id``."""
-    p = priorities.select("id", _pair(F.col("priority"), F.col("id")).alias("pair"))
-    nbr = sym_edges.join(p.withColumnRenamed("id", "dst"), "dst").groupBy("src").agg(F.max("pair").alias("best"))
-    mine = p.join(nbr.withColumnRenamed("src", "id"), "id", "left")
-    return mine.where(F.col("best").isNull() | (F.col("best") < F.col("pair"))).select("id")
+    hot_src, hot_dst = _as_ends(hot_keys_of(sym_edges.select(F.col("src").alias("id")), ["id"]), [])
+    edges = add_salt(add_salt(sym_edges.select("src", "dst"), hot_src, ["dst"], "s_src"), hot_dst, ["src"], "s_dst")
+    p_src = fan_out(priorities.select(F.col("id").alias("src"), F.col("priority").alias("p_src")), hot_src, "s_src")
+    p_dst = fan_out(priorities.select(F.col("id").alias("dst"), F.col("priority").alias("p_dst")), hot_dst, "s_dst")
+    drawn = edges.join(p_dst, ["dst", "s_dst"]).join(p_src, ["src", "s_src"])
+    beaten = drawn.where(_beats(F.col("p_dst"), F.col("dst"), F.col("p_src"), F.col("src"))).select(F.col("src").alias("id")).distinct()
+    return priorities.select("id").join(beaten, "id", "left_anti")
 
 
 def neighbours_of(sym_edges: DataFrame, ids: DataFrame) -> DataFrame:
     """Distinct vertices adjacent to one of ``ids`` (column ``id``): ``id``."""
-    hit = sym_edges.join(ids.select(F.col("id").alias("src")).distinct(), "src", "left_semi")
+    hit = balanced_lookup_join(sym_edges, ids.select(F.col("id").alias("src")).distinct(), ["src"], "left_semi", spread=["dst"])
     return hit.select(F.col("dst").alias("id")).distinct()
 
 
@@ -87,8 +98,8 @@ def maximal_independent_set(
 
     Vertices are the edge ends. Each completed round writes the vertex state
     and remaining edges to ``run_dir`` and then a round marker; calling again
-    with the same folder resumes after the last completed round, and
-    ``round_budget`` caps the rounds performed by one call. Raises
+    with the same folder, edges and settings resumes after the last completed
+    round; other edges or settings start afresh. ``round_budget`` caps the rounds performed by one call. Raises
     ``RuntimeError`` when ``max_rounds`` pass with vertices still undecided.
     """
     spark = sym_edges.sparkSession
@@ -97,8 +108,8 @@ def maximal_independent_set(
     if ungrouped:
         sym_edges = sym_edges.withColumn(_ONE_GROUP, F.lit(0))
         g = [_ONE_GROUP]
-    run_dir = run_dir or new_run_dir(spark, "mis")
     edges = sym_edges.select(*g, "src", "dst")
+    run_dir = own_run_dir(run_dir, edges, seed, piece_rows, max_hot_keys) if run_dir else new_run_dir(spark, "mis")
 
     degrees_path = f"{run_dir}/degrees"
     degrees = read_finished(spark, degrees_path)
@@ -107,9 +118,7 @@ def maximal_independent_set(
             f"{degrees_path}/attempt=a{uuid.uuid4().hex}"
         )
         degrees = spark.read.parquet(degrees_path).drop("attempt")
-    hot = find_hot_keys(degrees, g + ["id"], "degree", piece_rows, max_hot_keys)
-    hot_src = HotKeys(hot.table.withColumnRenamed("id", "src"), g + ["src"], hot.piece_rows)
-    hot_dst = HotKeys(hot.table.withColumnRenamed("id", "dst"), g + ["dst"], hot.piece_rows)
+    hot_src, hot_dst = _as_ends(find_hot_keys(degrees, g + ["id"], "degree", piece_rows, max_hot_keys), g)
 
     marks = read_finished(spark, f"{run_dir}/rounds")
     done = int(marks.agg(F.max("round")).first()[0]) if marks is not None else -1
@@ -137,18 +146,11 @@ def maximal_independent_set(
         if r >= max_rounds:
             raise RuntimeError(f"{undecided} vertices still undecided after {max_rounds} rounds")
         r += 1
-        u = state.where(F.col("decided_round").isNull()).select(*g, "id", _pair(draw(seed, r, F.col("id")), F.col("id")).alias("pair"))
-        u_src = fan_out(u.withColumnRenamed("id", "src").withColumnRenamed("pair", "p_src"), hot_src, "s_src")
-        u_dst = fan_out(u.withColumnRenamed("id", "dst").withColumnRenamed("pair", "p_dst"), hot_dst, "s_dst")
-        live = remaining.join(u_dst, g + ["dst", "s_dst"]).join(u_src, g + ["src", "s_src"])
-        edges_path = f"{run_dir}/edges/round={r}/attempt=a{uuid.uuid4().hex}"
-        live.select(*g, "src", "dst", "s_src", "s_dst", "p_src", "p_dst").write.parquet(edges_path)
-        live = spark.read.parquet(edges_path)
-
-        best = live.groupBy(*g, F.col("src").alias("id")).agg(F.max("p_dst").alias("best"))
-        winners = u.join(best, g + ["id"], "left").where(F.col("best").isNull() | (F.col("best") < F.col("pair"))).select(*g, "id")
+        src, dst = F.col("src"), F.col("dst")
+        beaten = remaining.where(_beats(draw(seed, r, dst), dst, draw(seed, r, src), src)).select(*g, src.alias("id")).distinct()
+        winners = state.where(F.col("decided_round").isNull()).select(*g, "id").join(beaten, g + ["id"], "left_anti")
         w_src = fan_out(winners.withColumnRenamed("id", "src"), hot_src, "s_src")
-        losers = live.join(w_src, g + ["src", "s_src"], "left_semi").select(*g, F.col("dst").alias("id")).distinct()
+        losers = remaining.join(w_src, g + ["src", "s_src"], "left_semi").select(*g, dst.alias("id")).distinct()
         new_state = (
             state.join(winners.withColumn("won", F.lit(True)), g + ["id"], "left")
             .join(losers.withColumn("lost", F.lit(True)), g + ["id"], "left")
@@ -163,7 +165,15 @@ def maximal_independent_set(
         new_state.write.parquet(state_path)
         state = spark.read.parquet(state_path)
         undecided = state.where(F.col("decided_round").isNull()).count()
-        remaining = live.select(*g, "src", "dst", "s_src", "s_dst")
+
+        # All neighbours of a winner are excluded, so dropping the excluded vertices' edges drops the winners' too.
+        out = state.where((F.col("decided_round") == r) & ~F.col("in_set")).select(*g, "id")
+        out_src = fan_out(out.withColumnRenamed("id", "src"), hot_src, "s_src")
+        out_dst = fan_out(out.withColumnRenamed("id", "dst"), hot_dst, "s_dst")
+        left = remaining.join(out_src, g + ["src", "s_src"], "left_anti").join(out_dst, g + ["dst", "s_dst"], "left_anti")
+        edges_path = f"{run_dir}/edges/round={r}/attempt=a{uuid.uuid4().hex}"
+        left.select(*g, "src", "dst", "s_src", "s_dst").write.parquet(edges_path)
+        remaining = spark.read.parquet(edges_path)
         _mark(spark, run_dir, r, state_path, edges_path, undecided)
         performed += 1
 

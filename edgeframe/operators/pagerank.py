@@ -26,6 +26,7 @@ loop when it converges and its rows are written to the result at that step.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass
 
@@ -34,9 +35,10 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, add_salt, balanced_lookup_join, fan_out, find_hot_keys
-from edgeframe.runtime import checkpoint_keeping_layout, new_run_dir, read_finished
+from edgeframe.runtime import checkpoint, checkpoint_keeping_layout, new_run_dir, own_run_dir, read_finished
 
 _ONE_GROUP = "_grp"
+PARTITION_ROWS = 4_000_000  # most pairs a partition of the pair table should hold
 
 
 def check_parameters(alpha: float, max_iter: int, tol: float) -> None:
@@ -118,7 +120,7 @@ class PageRankRun:
     """Result of a run: per-vertex ranks and, per group, how the run ended."""
 
     ranks: DataFrame  # group columns + id, rank
-    runs: DataFrame  # group columns + steps, l1, converged, n_vertices, rank_sum
+    runs: DataFrame  # group columns + steps, l1, converged, n_vertices, rank_sum, ended_at (epoch seconds of the last step)
     run_dir: str
     finished: bool  # False when the run stopped at its step budget and can be resumed
     group_cols: list[str]
@@ -168,8 +170,9 @@ def pagerank_run(
 
     Progress is kept in ``run_dir``: each step writes the vertex state, then
     the group table that marks the step complete. Calling again with the same
-    folder resumes after the last completed step; ``step_budget`` caps the
-    steps performed by this call, for time-boxed runs.
+    folder, edges and settings resumes after the last completed step; other
+    edges or settings start afresh. ``step_budget`` caps the steps performed by
+    this call, for time-boxed runs.
     """
     check_parameters(alpha, max_iter, tol)
     spark = edges.sparkSession
@@ -178,8 +181,9 @@ def pagerank_run(
     if ungrouped:
         edges = edges.withColumn(_ONE_GROUP, F.lit(0))
         groups = [_ONE_GROUP]
-    run_dir = run_dir or new_run_dir(spark, "pagerank")
     edges = graph.drop_self_loops(edges.select(*groups, "src", "dst", "weight"))
+    settings = (alpha, max_iter, tol, relative_tol, piece_rows, max_hot_keys)
+    run_dir = own_run_dir(run_dir, edges, *settings) if run_dir else new_run_dir(spark, "pagerank")
     key_types = ", ".join(f"{g} {dict(edges.dtypes)[g]}" for g in groups)
 
     # Loop invariants, written once: vertices with their out-weight, and the pair table.
@@ -187,6 +191,7 @@ def pagerank_run(
     base_path = f"{run_dir}/vertices"
     base = read_finished(spark, base_path)
     if base is None:
+        pairs = checkpoint(pairs)  # read for the vertices and again for the pair table
         out = pairs.groupBy(*groups, F.col("src").alias("id")).agg(
             graph.total_weight("w").alias("out_weight"), F.count(F.lit(1)).alias("n_pairs")
         )
@@ -205,7 +210,8 @@ def pagerank_run(
     # An ungrouped run's group column is a constant, which the optimizer would
     # fold out of the partitioning, so it is left out of the pair table.
     join_keys = ([] if ungrouped else groups) + ["src", "salt"]
-    n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_pairs = base.agg(F.sum("n_pairs")).first()[0] or 0
+    n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_pairs // PARTITION_ROWS))
     salted_pairs = add_salt(pairs, hot_src, ["dst"], "salt").select(*join_keys, "dst", "w")
     matrix = checkpoint_keeping_layout(salted_pairs.repartition(n_parts, *join_keys).sortWithinPartitions(*join_keys))
 
@@ -234,6 +240,7 @@ def pagerank_run(
         ).select(
             *groups, "n", "dsum", "rsum", F.lit(0).alias("steps"), F.lit(None).cast("double").alias("l1"),
             F.lit(False).alias("converged"), F.lit(True).alias("active"), F.lit(state_path).alias("state_path"),
+            F.lit(time.time()).alias("ended_at"),
         )
         group_table = _write_group_table(group_table, run_dir, 0)
 
@@ -286,6 +293,7 @@ def pagerank_run(
             stopped.alias("converged"),
             (~(stopped | (F.col("steps") + 1 >= F.lit(max_iter)))).alias("active"),
             F.lit(state_path).alias("state_path"),
+            F.lit(time.time()).alias("ended_at"),
         )
         group_table = _write_group_table(next_groups, run_dir, step)
         state = new.drop("prev_rank")
@@ -308,6 +316,7 @@ def pagerank_run(
         "converged",
         F.col("n").cast("bigint").alias("n_vertices"),
         F.col("rsum").alias("rank_sum"),
+        "ended_at",
     )
     if ungrouped:
         ranks = ranks.drop(_ONE_GROUP)

@@ -1,63 +1,35 @@
 """Small-memory estimates: distinct counts, heavy hitters and quantiles.
 
 * Distinct counts use Spark's HyperLogLog++ aggregate.
-* Heavy hitters use mergeable Misra-Gries summaries: every task keeps at most
-  ``k`` counters over its rows (pandas inside the task), the summaries are
-  merged by one small aggregation, and each merged count undercounts by at
-  most ``N / (k + 1)`` for ``N`` rows in total.
+* Heavy hitters use Spark's ``approx_top_k`` frequent-items sketch.
 * Quantiles use Spark's Greenwald-Khanna based ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-import sys
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.runtime import ship_with_tasks
-
-ship_with_tasks(sys.modules[__name__])
-
 
 def approx_distinct(df: DataFrame, col: str, rsd: float = 0.005) -> DataFrame:
     """One row ``estimate``: HyperLogLog++ count of distinct values (relative standard deviation ``rsd``)."""
     return df.agg(F.approx_count_distinct(col, rsd).cast("double").alias("estimate"))
 
 
-def _misra_gries(key: str, k: int):
-    def summarise(batches):
-        counts = pd.Series(dtype="int64")
-        for pdf in batches:
-            keys = pdf[key].dropna()
-            if keys.empty:
-                continue
-            counts = counts.add(keys.value_counts(), fill_value=0)
-            if len(counts) > k:
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        yield pd.DataFrame({"key": counts.index.astype("int64"), "count": counts.values.astype("int64")})
-
-    return summarise
+def heavy_hitters(df: DataFrame, key: str, fraction: float, tracked: int = 10_000) -> DataFrame:
+    """Keys holding at least ``fraction`` of the rows with a key: ``key, estimate``.
 
-
-def heavy_hitters(df: DataFrame, key: str, fraction: float, k: int = 2000) -> DataFrame:
-    """Keys holding at least ``fraction`` of the rows: ``key, estimate``.
-
-    Every key with at least ``fraction * N`` rows is reported; a reported key
-    holds more than ``fraction * N - 2N/(k+1)`` rows, and its estimate is within
-    ``N / (2(k+1))`` of its count.
+    One aggregate keeps a sketch of ``tracked`` counters. Every such key is
+    reported; estimates exceed counts by at most ``3.5 / tracked`` of the rows,
+    so no key below ``fraction`` less that share is.
     """
-    n = df.where(F.col(key).isNotNull()).count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], "key BIGINT, estimate DOUBLE")
-    slack = n / (k + 1)
-    summaries = df.select(F.col(key).cast("bigint").alias(key)).mapInPandas(_misra_gries(key, k), "key BIGINT, count BIGINT")
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("low"))
-    return merged.where(F.col("low") + F.lit(slack) >= F.lit(fraction * n)).select(
-        "key", (F.col("low") + F.lit(slack / 2)).alias("estimate")
-    )
+    most = min(tracked, math.ceil(2 / fraction))
+    top = F.expr(f"approx_top_k(`{key}`, {most}, {tracked})")
+    found = df.where(F.col(key).isNotNull()).agg(top.alias("top"), F.count("*").alias("n"))
+    items = found.select("n", F.inline("top").alias("key", "estimate"))
+    return items.where(F.col("estimate") >= F.lit(fraction) * F.col("n")).select("key", F.col("estimate").cast("double").alias("estimate"))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs: list[float], accuracy: int = 10000) -> DataFrame:

@@ -84,13 +84,15 @@ def balanced_lookup_join(
     spread: list[Column | str] | None = None,
     piece_rows: int = PIECE_ROWS,
     max_hot_keys: int = MAX_HOT_KEYS,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Join ``big`` to ``small`` (one row per key) with hot keys split into pieces.
 
     ``how`` is 'inner' or 'left' (rows of ``big`` are kept). ``spread`` names the
     columns whose hash picks a row's piece; by default all columns of ``big``.
+    ``hot`` saves counting the keys of ``big`` when the hot ones are known.
     """
-    hot = hot_keys_of(big, keys, piece_rows, max_hot_keys)
+    hot = hot or hot_keys_of(big, keys, piece_rows, max_hot_keys)
     spread = spread if spread is not None else [c for c in big.columns]
     salted = add_salt(big, hot, spread, "_piece")
     fanned = fan_out(small, hot, "_piece")

@@ -133,4 +133,3 @@ SELECT 0 AS step, * FROM r0
   UNION ALL SELECT 9 AS step, * FROM r9
   UNION ALL SELECT 10 AS step, * FROM r10
 )
-SELECT id, rank FROM r1

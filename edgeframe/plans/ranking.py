@@ -220,15 +220,51 @@ def write_ranks_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_ranks(spark, path, fmt="text")
 
 
-
-PAGERANK_TEN_STEPS_SQL = statement("pagerank_ten_steps.sql")
-PAGERANK_THRESHOLDED_SQL = statement("pagerank_thresholded.sql")
-UNIFORM_RANKS_SQL = statement("uniform_ranks.sql")
-PROPAGATE_SQL = statement("propagate.sql")
-DANGLING_SHARE_SQL = statement("dangling_share.sql")
-PAGERANK_STEP_SQL = statement("pagerank_step.sql")
-L1_DISTANCE_SQL = statement("l1_distance.sql")
-PAGERANK_TRACE_SQL = statement("pagerank_trace.sql")
-PAGERANK_RUN_STATS_SQL = statement("pagerank_run_stats.sql")
-DANGLING_RANK_SHARE_SQL = statement("dangling_rank_share.sql")
-TOP_RANKED_VERTICES_SQL = statement("top_ranked_vertices.sql")
+# Each statement adds its SELECT to the ten unrolled steps; the job stops after the first step with an L1 change below 0.01.
+_STEPS = statement("pagerank_steps.sql").rstrip()
+_JOB = _STEPS + """,
+stop AS (SELECT coalesce(min(step) FILTER (WHERE l1 < 0.01e0), 10) AS s FROM l1),
+fin AS (SELECT id, rank FROM allr WHERE step = (SELECT s FROM stop))"""
+
+UNIFORM_RANKS_SQL = _STEPS + """
+SELECT id, rank FROM r0
+"""
+PROPAGATE_SQL = _STEPS + """
+SELECT h.dst AS id, 0.85e0 * sum(r0.rank * h.prob) AS link_mass FROM h JOIN r0 ON r0.id = h.src GROUP BY h.dst
+"""
+DANGLING_SHARE_SQL = _STEPS + """
+SELECT vs.id, 0.85e0 * (d0.d - CASE WHEN vs.dangles THEN r0.rank ELSE 0.0e0 END) / (nn.n - 1) AS dangling_mass
+FROM vs JOIN r0 ON r0.id = vs.id CROSS JOIN nn CROSS JOIN d0
+"""
+PAGERANK_STEP_SQL = _STEPS + """
+SELECT id, rank FROM r1
+"""
+L1_DISTANCE_SQL = _STEPS + """
+SELECT l1 FROM l1 WHERE step = 1
+"""
+PAGERANK_TRACE_SQL = _STEPS + """,
+dd AS (SELECT 1 AS step, d FROM d0 UNION ALL SELECT 2, d FROM d1 UNION ALL SELECT 3, d FROM d2 UNION ALL SELECT 4, d FROM d3 UNION ALL SELECT 5, d FROM d4 UNION ALL SELECT 6, d FROM d5 UNION ALL SELECT 7, d FROM d6 UNION ALL SELECT 8, d FROM d7 UNION ALL SELECT 9, d FROM d8 UNION ALL SELECT 10, d FROM d9),
+rs AS (SELECT step, sum(rank) AS rank_sum FROM allr GROUP BY step)
+SELECT l1.step::INT AS step, l1.l1, dd.d AS dangling_rank, rs.rank_sum FROM l1 JOIN dd USING (step) JOIN rs USING (step)
+"""
+PAGERANK_RUN_STATS_SQL = _JOB + """
+SELECT (SELECT s FROM stop)::INT AS steps, (SELECT l1 FROM l1 WHERE step = (SELECT s FROM stop)) AS l1,
+       (SELECT l1 FROM l1 WHERE step = (SELECT s FROM stop)) < 0.01e0 AS converged,
+       (SELECT sum(rank) FROM fin) AS rank_sum, (SELECT count(*) FROM fin)::BIGINT AS n_vertices
+"""
+DANGLING_RANK_SHARE_SQL = _JOB + """
+SELECT count(*)::BIGINT AS n_vertices, count(*) FILTER (WHERE vs.dangles)::BIGINT AS n_dangling,
+       coalesce(sum(fin.rank) FILTER (WHERE vs.dangles), 0.0e0) AS dangling_rank,
+       arg_max(fin.id, (fin.rank, -fin.id)) AS top_id, max(fin.rank) AS top_rank
+FROM fin JOIN vs ON vs.id = fin.id
+"""
+TOP_RANKED_VERTICES_SQL = _JOB + """
+,
+t AS (SELECT row_number() OVER (ORDER BY rank DESC, id) AS position, id, rank FROM fin)
+SELECT t.position::INT AS position, t.id, t.rank,
+       coalesce((SELECT count(*) FROM e WHERE e.src = t.id), 0)::BIGINT AS out_degree,
+       coalesce((SELECT count(*) FROM e WHERE e.dst = t.id), 0)::BIGINT AS in_degree
+FROM t WHERE t.position <= 100
+"""
+PAGERANK_TEN_STEPS_SQL = _STEPS + "\nSELECT id, rank FROM r10"
+PAGERANK_THRESHOLDED_SQL = _JOB + "\nSELECT id, rank FROM fin"

@@ -8,6 +8,7 @@ Only a local session without one gets a private scratch folder.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from types import ModuleType
@@ -16,6 +17,7 @@ from pyspark import cloudpickle
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -85,6 +87,17 @@ def run_folder(spark: SparkSession, out_dir: str, mode: str) -> str:
     return new_run_dir(spark, "overwrite") if mode == "overwrite" else f"{out_dir}/run"
 
 
+def own_run_dir(run_dir: str, rows: DataFrame, *settings: object) -> str:
+    """Subfolder of ``run_dir`` for this input and these settings.
+
+    The name is a digest of both, so a later call resumes only a run over the
+    same rows (in any order) with the same settings, and never another one's.
+    """
+    digest = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)"))
+    identity = [*rows.agg(F.count("*"), digest).first(), rows.schema.simpleString(), *settings]
+    return f"{run_dir}/{hashlib.sha256(repr(identity).encode()).hexdigest()[:16]}"
+
+
 def read_finished(spark: SparkSession, path: str) -> DataFrame | None:
     """Read the attempts under ``path`` that were written to their end, or None without any.
 

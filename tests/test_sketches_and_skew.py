@@ -27,10 +27,10 @@ def test_heavy_sources_bounds(spark, tables):
         assert abs(est - degrees[v]) <= 0.001 * n
 
 
-def test_misra_gries_bound_with_few_counters(spark):
+def test_heavy_hitters_bound_with_few_counters(spark):
     rows = [(1,)] * 3000 + [(2,)] * 1000 + [(i,) for i in range(10, 4010)]
     df = spark.createDataFrame(rows, "k BIGINT").repartition(4)
-    got = {r["key"]: r["estimate"] for r in sketches.heavy_hitters(df, "k", 0.1, k=50).collect()}
+    got = {r["key"]: r["estimate"] for r in sketches.heavy_hitters(df, "k", 0.1, tracked=100).collect()}
     n = len(rows)
     assert set(got) >= {1, 2}
     assert abs(got[1] - 3000) <= n / 51 and abs(got[2] - 1000) <= n / 51
