@@ -17,8 +17,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: White space beyond ASCII, and the cut mark itself: such texts are encoded whole.
-UNUSUAL = r"[\x01\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+#: White space beyond the six ASCII characters below: such texts are encoded whole.
+UNUSUAL = r"[\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+SPACES = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+MARKS = ".,;:!?#*$%&|<>"
 BATCH_BYTES = 8 << 20
 MAX_WORDS = 600_000
 
@@ -63,8 +65,11 @@ class TokenEncoder:
         if found is not None:
             return found
         body = word[1:] if word[:1] == " " else word
-        if len(body) > 1 and body[-1] in ".," and body[-2].isalpha():
-            ids = self._word(word[:-1]) + self._word(body[-1])
+        stem = body.rstrip(MARKS)
+        if word[0] == "\n" and word[1:2].isalpha():
+            ids = self._word("\n") + self._word(word[1:])
+        elif len(stem) < len(body) and stem.isalpha():  # a run of marks is a piece of its own for both layouts
+            ids = self._word(word[: len(stem) - len(body)]) + self._word(body[len(stem) :])
         elif body.isalpha() and (body.isascii() or max(body) < "Ā"):
             plain = body.lower() if self.layout == "words" else body
             plain = plain if plain.isascii() else plain.translate(self.letters)
@@ -78,18 +83,27 @@ class TokenEncoder:
         return ids
 
     def _batch(self, texts: pa.Array) -> list[np.ndarray]:
-        marked = pc.replace_substring_regex(texts, r"([ \t\n\v\f\r]+)", "\x01\\1")
-        pieces = pc.split_pattern(marked, "\x01")
-        ends = np.asarray(pieces.offsets)
-        coded = pieces.flatten().dictionary_encode()
-        ids = [self._word(w) for w in coded.dictionary.to_pylist()]
+        _, offsets, data = texts.buffers()
+        kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+        ends = np.frombuffer(offsets, kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+        data = np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
+        ends -= ends[0]
+        space = SPACES[data]
+        starts = space.copy()  # a piece starts with each run of white space and with each text
+        starts[1:] &= ~space[:-1]
+        starts[ends[:-1][ends[:-1] < len(data)]] = True
+        cuts = np.flatnonzero(starts)
+        pieces = pa.LargeStringArray.from_buffers(len(cuts), pa.py_buffer(np.append(cuts, len(data))), pa.py_buffer(data))
+        coded = pieces.dictionary_encode()
+        known = self.words.get
+        ids = [known(w) or self._word(w) for w in coded.dictionary.to_pylist()]
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         pool, first = np.frombuffer(b"".join(ids), "<u4"), np.cumsum(size) - size
         code = np.asarray(coded.indices)
         runs = size[code]
         stop = np.concatenate([[0], np.cumsum(runs)])
         flat = pool[np.repeat(first[code] - stop[:-1], runs) + np.arange(stop[-1])]
-        cut = stop[ends - ends[0]]
+        cut = stop[np.searchsorted(cuts, ends)]
         return [flat[a:b] for a, b in zip(cut[:-1], cut[1:])]
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
