@@ -136,16 +136,27 @@ def train(bags: list[np.ndarray], labels: np.ndarray, steps: int = 1500, batch:
     return model
 
 
+def sample_labels(labels: DataFrame, most_rows: int = 8_000) -> DataFrame:
+    """About ``most_rows`` distinct rows of ``labels`` (doc_id, quality) at most, chosen by hash.
+
+    The result is small enough to broadcast, so labelled texts are picked out of
+    a corpus without shuffling it. Rows without an id or a label are left out.
+    """
+    labels = runtime.checkpoint(labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IS NOT NULL").distinct())
+    share = min(1.0, most_rows / max(labels.count(), 1))
+    return labels.where(F.shiftrightunsigned(F.xxhash64("doc_id", "quality"), 11) < int(share * (1 << 53)))
+
+
 def fit(labelled: DataFrame, most_rows: int = 8_000, most_passages: int = 64) -> Attention | float:
     """Train on ``labelled`` (text, quality 0 or 1; null labels are left out).
 
-    At most about ``most_rows`` documents are used, chosen by hash, and of each
+    At most about ``most_rows`` different documents are used, chosen by hash, and of each
     at most ``most_passages`` passages, spread evenly. With one kind of label
     only, the score is that label for every text, and 0.5 without any.
     """
     labelled = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("double").alias("quality"))
     share = min(1.0, most_rows / max(labelled.count(), 1))
-    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("text", "quality"), 11) < int(share * (1 << 53)))
+    chosen = labelled.where(F.shiftrightunsigned(F.xxhash64("text", "quality"), 11) < int(share * (1 << 53))).distinct()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

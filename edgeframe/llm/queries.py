@@ -87,8 +87,9 @@ def held_out() -> Column:
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.Attention | float:
-    labels = table(spark, tables_dir, "labels").where(~held_out()).select("doc_id", "quality")
-    return quality_classifier.fit(table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id"))
+    """Quality classifier trained on a bounded sample of the labels that aren't held out."""
+    labels = quality_classifier.sample_labels(table(spark, tables_dir, "labels").where(~held_out()))
+    return quality_classifier.fit(table(spark, tables_dir, "documents").select("doc_id", "text").join(F.broadcast(labels), "doc_id"))
 
 
 def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

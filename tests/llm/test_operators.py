@@ -164,6 +164,12 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.sample_documents(docs, {"source": 0.5}).count() == 3 and mixing.mix(docs.limit(0), {}).count() == 0
 
 
+def test_sampled_labels_are_bounded_whatever_repeats(spark):
+    labels = spark.range(4000).selectExpr("if(id < 2000, 1, id) AS doc_id", "if(id = 3999, null, id % 2) AS quality", "id AS extra")
+    assert quality_classifier.sample_labels(labels).count() == 2001
+    assert 100 < quality_classifier.sample_labels(labels, most_rows=200).count() < 300
+
+
 def test_attention_gradients_and_held_out_accuracy(spark):
     rng = np.random.default_rng(2)
     text = lambda good: " ".join("".join(rng.choice(list("abcdefg" if good else "ab#$%"), 5)) for _ in range(rng.integers(5, 300)))
