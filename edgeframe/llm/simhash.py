@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edgeframe import runtime
@@ -50,15 +50,20 @@ def fingerprint(text: str | None, words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
+def _identity() -> list[Column]:
+    """What tells rows apart: ids may repeat with other texts."""
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("mark")]
+
+
 def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id`` and ``fp``, the fingerprint as a signed 64-bit integer, of every whole text."""
+    """``doc_id``, ``mark`` (a hash of the text) and ``fp``, the fingerprint as a signed 64-bit integer, of every whole text."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = [fingerprint(t.as_py(), words) for t in batch.column(1)]
-            yield pa.record_batch([batch.column(0), pa.array(values, pa.int64())], ["doc_id", "fp"])
+            values = [fingerprint(t.as_py(), words) for t in batch.column(2)]
+            yield pa.record_batch([batch.column(0), batch.column(1), pa.array(values, pa.int64())], ["doc_id", "mark", "fp"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(compute, "doc_id long, fp long")
+    return docs.select(*_identity(), "text").mapInArrow(compute, "doc_id long, mark long, fp long")
 
 
 def bands(max_bits: int) -> list[tuple[int, int]]:
@@ -189,29 +194,42 @@ def near_links(nodes: DataFrame, max_bits: int, cell_rows: int = 4096, run_rows:
     return ordered.select("cell", "value", "id").mapInArrow(join, "a long, b long")
 
 
+def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
+    """All rows' ``doc_id``, ``mark`` and ``fp``, with the ``root`` fingerprint and smallest id (``component_id``) of their group."""
+    marked = runtime.checkpoint(fingerprints(docs, words))
+    nodes = runtime.checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("least")))
+    roots = connected_components(near_links(nodes.select(F.col("fp").alias("id"), "fp"), max_bits))
+    rooted = nodes.join(roots, nodes["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
+    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    return marked.join(rooted.join(ids, "root").drop("least"), "fp")
+
+
 def near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
     """Group near-duplicate documents: ``doc_id``, ``fingerprint`` (16 hex digits), ``component_id``.
 
     Shingles have ``words`` words; fingerprints link at ``max_bits`` or fewer
     differing bits. ``component_id`` is the smallest doc_id reachable over links.
     Texts without words, null ones too, have fingerprint 0 and link like others.
-    Rows with a null doc_id get the id of their group, or null if it has none.
+    So do rows with a null doc_id; a group of such rows alone has a null id.
     """
-    marked = runtime.checkpoint(fingerprints(docs, words))
-    nodes = runtime.checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("id")))
-    roots = connected_components(near_links(nodes.where("id IS NOT NULL"), max_bits))
-    groups = nodes.join(roots, nodes["id"] == roots["node"], "left").select("fp", F.coalesce("root", "id").alias("component_id"))
-    return marked.join(groups, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+    fingerprint = F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint")
+    return _grouped(docs, words, max_bits).select("doc_id", fingerprint, "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, with all its columns.
+    """Keep one document of each near-duplicate group, with all its columns.
 
-    Rows with a null doc_id go if their group has another document, and stay otherwise.
+    It is the one with the smallest doc_id; a null doc_id stays only if its whole
+    group has none. Of repeated rows one stays, and of texts that share an id and
+    a group too. Texts of different groups that share an id are kept apart.
     """
-    groups = near_duplicates(docs, words, max_bits)
-    gone = groups.where("component_id IS NOT NULL AND component_id != doc_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    first = _grouped(docs, words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    first = first.groupBy("root", "doc_id").agg(F.min("mark").alias("mark"))
+    keys = [F.col("doc_id").isNull().alias("no_id"), F.coalesce("doc_id", F.lit(0).cast("bigint")).alias("id"), F.col("mark")]
+    rows = docs.select(F.struct("*").alias("doc"), *_identity()).select("doc", *keys)
+    # repeated rows shrink to one before they are shuffled, however many there are
+    single = rows.groupBy("no_id", "id", "mark").agg(F.first("doc").alias("doc"))
+    return single.join(first.select(*keys), ["no_id", "id", "mark"], "left_semi").select("doc.*")
 
 
 runtime.ship_with_tasks(sys.modules[__name__])

@@ -96,6 +96,16 @@ def test_near_duplicates_group_copies_and_blank_texts(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 2] and kept.columns == documents(spark, []).columns
 
 
+def test_one_document_of_each_group_stays_when_ids_repeat_or_lack(spark):
+    other, third = "other words stand here now", "nothing of this is found elsewhere"
+    rows = [(1, PROSE), (1, PROSE), (1, other), (2, PROSE), (3, other), (None, PROSE), (None, third), (None, third), (4, None), (None, " ")]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id long, text string, mark string, doc string")
+    kept = simhash.drop_near_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted([(1, PROSE), (1, other), (None, third), (4, None)], key=str)
+    assert simhash.drop_near_duplicates(docs.limit(0)).count() == 0
+
+
 def test_top_k_equals_brute_force_with_ties_and_copies(spark):
     rng = np.random.default_rng(5)
     vectors = [*rng.integers(-9, 9, (300, 4)).tolist(), *[[1, 2, 3, 4]] * 40]
