@@ -85,12 +85,16 @@ def sampling_rates(docs: DataFrame, dimensions: tuple[str, ...], powers: dict[st
 
 
 DIMENSIONS = ("source", "lang", "topic")
+BROADCAST_CELLS = 100_000  # a table of rates with more rows is joined by a shuffle
 
 
 def _drawn(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """Add ``probability`` and ``sampled`` to ``docs`` (DIMENSIONS, ``tokens``, ``draw``); only the small table of rates moves."""
+    """Add ``probability`` and ``sampled`` to ``docs`` (DIMENSIONS, ``tokens``, ``draw``); documents stay in place while the table of rates is small."""
     keyed = docs.withColumn("cell", F.struct(*[_key(d) for d in DIMENSIONS]))
-    rated = keyed.join(rates.select(F.struct(*DIMENSIONS).alias("cell"), "rate"), "cell", "left")
+    rates = rates.select(F.struct(*DIMENSIONS).alias("cell"), "rate")
+    if rates.count() <= BROADCAST_CELLS:
+        rates = F.broadcast(rates)
+    rated = keyed.join(rates, "cell", "left")
     probability = F.when(F.col("tokens") > 0, F.coalesce("rate", F.lit(0.0))).otherwise(1.0)
     draw = F.shiftrightunsigned("draw", 11) / F.lit(float(1 << 53))
     return rated.withColumns({"probability": probability, "sampled": draw < probability}).drop("cell", "rate", "draw")

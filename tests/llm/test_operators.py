@@ -174,6 +174,15 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.sample_documents(docs, {"source": 0.5}).count() == 3 and mixing.mix(docs.limit(0), {}).count() == 0
 
 
+def test_small_and_large_rate_tables_sample_alike(spark, monkeypatch):
+    docs = documents(spark, [f"{PROSE} {k}" for k in range(60)]).withColumn("source", F.when(F.col("doc_id") < 50, "large").otherwise("small"))
+    found = []
+    for most in (100, 0):
+        monkeypatch.setattr(mixing, "BROADCAST_CELLS", most)
+        found.append(sorted(r.doc_id for r in mixing.sample_documents(docs, {"source": 0.0}).collect()))
+    assert found[0] == found[1] and 10 < len(found[0]) < 40
+
+
 def test_sampled_labels_are_bounded_whatever_repeats(spark):
     labels = spark.range(4000).selectExpr("if(id < 2000, 1, id) AS doc_id", "if(id = 3999, null, id % 2) AS quality", "id AS extra")
     assert quality_classifier.sample_labels(labels).count() == 2001
