@@ -200,7 +200,8 @@ def _grouped(docs: DataFrame, words: int, max_bits: int) -> DataFrame:
     nodes = runtime.checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("least")))
     roots = connected_components(near_links(nodes.select(F.col("fp").alias("id"), "fp"), max_bits))
     rooted = nodes.join(roots, nodes["fp"] == roots["node"], "left").select("fp", "least", F.coalesce("root", "fp").alias("root"))
-    ids = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    # one finished row per group, so that adaptive execution can split a large group in the join
+    ids = runtime.checkpoint(rooted.groupBy("root").agg(F.min("least").alias("component_id")))
     return marked.join(rooted.join(ids, "root").drop("least"), "fp")
 
 
