@@ -3,6 +3,7 @@
 Token weights of the cells (source, language, topic) are raked: each dimension
 in turn is scaled to its target shares until all of them hold at once. A cell's
 raked weight over its tokens gives the sampling probability of its documents.
+Cells too small for their targets are kept whole, and the others make up for them.
 """
 
 from __future__ import annotations
@@ -51,37 +52,58 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     """Add ``weight`` to ``cells`` (the dimensions and ``tokens``) so that every target share holds.
 
     Each target has its dimension and ``share``; values without a target get no
-    weight. Stops once the shares before a cycle are within ``tolerance`` of
-    their targets, relatively, or after ``most_cycles`` if no weights can meet
-    all targets.
+    weight. Stops once a cycle changes no weight by more than ``tolerance``,
+    relatively, which also happens when no weights can meet all targets, or
+    after ``most_cycles``.
     """
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     total = cells.agg(F.sum("weight")).first()[0]
     if not total:
         return cells
     for _ in range(most_cycles):
-        cells = cells.withColumn("off", F.lit(0.0))
+        cells = cells.withColumn("last", F.col("weight"))
         for dimension, target in targets.items():
             sums = cells.groupBy(dimension).agg(F.sum("weight").alias("sum"))
             factor = F.when(F.col("sum") > 0, F.col("share") * F.lit(total) / F.col("sum"))
             factors = sums.join(target, dimension, "left").select(dimension, F.coalesce(factor, F.lit(0.0)).alias("factor"))
-            scaled = {"weight": F.col("weight") * F.col("factor"), "off": F.greatest("off", F.abs(F.col("factor") - 1))}
-            cells = cells.join(factors, dimension).withColumns(scaled).drop("factor")
+            cells = cells.join(factors, dimension).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
         cells = runtime.checkpoint(cells)
-        worst = cells.where("weight > 0").agg(F.max("off")).first()[0]
-        cells = cells.drop("off")
-        if worst is None or worst <= tolerance:
+        change = cells.where("weight > 0").agg(F.max(F.abs(F.col("weight") / F.col("last") - 1))).first()[0]
+        cells = cells.drop("last")
+        if change is None or change <= tolerance:
             break
     return cells
 
 
-def sampling_rates(docs: DataFrame, dimensions: tuple[str, ...], powers: dict[str, float]) -> DataFrame:
-    """``rate`` of each cell of ``docs`` (the dimensions and ``tokens``), at most 1 and as high as the targets allow."""
+def _scale_to(raked: DataFrame, size: float) -> float:
+    """Factor that brings the weights of ``raked`` to the sum ``size`` when none may exceed its cell's tokens."""
+    scale = 0.0
+    while True:
+        full = F.col("weight") * scale >= F.col("tokens")
+        held, free = raked.agg(F.sum(F.when(full, F.col("tokens"))), F.sum(F.when(~full, F.col("weight")))).first()
+        larger = (size - (held or 0)) / free if free else scale
+        if larger <= scale * (1 + 1e-6):
+            return scale
+        scale = larger
+
+
+def sampling_rates(docs: DataFrame, dimensions: tuple[str, ...], powers: dict[str, float], least: float = 0.5) -> DataFrame:
+    """``rate`` of each cell of ``docs`` (the dimensions and ``tokens``), at most 1 and as high as the targets allow.
+
+    The sample holds at least the share ``least`` of all tokens. If some cells
+    are too small for their targets in a sample of that size, they are kept
+    whole and the others fill the sample in their raked proportions, so that a
+    rare source or language doesn't shrink the corpus.
+    """
     cells = runtime.checkpoint(docs.groupBy(*[_key(d) for d in dimensions]).agg(F.sum("tokens").alias("tokens")))
     targets = {d: runtime.checkpoint(tempered_shares(cells, d, powers.get(d, 1.0))) for d in dimensions}
-    raked = rake(cells.where("tokens > 0"), targets).withColumn("ratio", F.col("weight") / F.col("tokens"))
-    highest = raked.agg(F.max("ratio")).first()[0] or 1.0
-    return raked.select(*dimensions, (F.col("ratio") / F.lit(highest)).alias("rate"))
+    ratio = F.col("weight") / F.col("tokens")
+    raked = rake(cells.where("tokens > 0"), targets)
+    total, highest = raked.agg(F.sum("tokens"), F.max(ratio)).first()
+    scale = 1 / (highest or 1.0)
+    if scale < least:
+        scale = max(scale, _scale_to(raked, least * total))
+    return raked.select(*dimensions, F.least(ratio * scale, F.lit(1.0)).alias("rate"))
 
 
 DIMENSIONS = ("source", "lang", "topic")

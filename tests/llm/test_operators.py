@@ -174,6 +174,18 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.sample_documents(docs, {"source": 0.5}).count() == 3 and mixing.mix(docs.limit(0), {}).count() == 0
 
 
+def test_a_rare_source_does_not_shrink_the_sample(spark):
+    docs = documents(spark, [f"{PROSE} {k}" * 20 for k in range(300)]).withColumn("source", F.when(F.col("doc_id") < 200, "a").otherwise("b"))
+    rare = docs.limit(1).selectExpr("-1L AS doc_id", "text", "'xx' AS lang", "'rare' AS source", "n_words", "_score")
+    for power in (0.5, 0.0):
+        powers = {"source": power, "lang": power, "topic": 1.0}
+        rows = mixing.mix(docs.union(rare), powers).collect()
+        assert sum(r.probability * r.tokens for r in rows) == pytest.approx(sum(r.tokens for r in rows) / 2, rel=0.01)
+        assert [r.probability for r in rows if r.source == "rare"] == [pytest.approx(1)]
+        a, b = (sum(r.probability * r.tokens for r in rows if r.source == s) for s in "ab")
+        assert a / b == pytest.approx(2 ** power, rel=0.02)
+
+
 def test_small_and_large_rate_tables_sample_alike(spark, monkeypatch):
     docs = documents(spark, [f"{PROSE} {k}" for k in range(60)]).withColumn("source", F.when(F.col("doc_id") < 50, "large").otherwise("small"))
     found = []
