@@ -41,7 +41,7 @@ RULES = (
     Rule("word_length", "word_chars / n_words", 2.0, 20.0),
     Rule("symbols", "n_symbols / word_chars", high=0.05),
     Rule("stop_words", "n_stop_words / n_words", low=0.01),
-    Rule("repeated_lines", "n_dup_lines / n_lines", high=0.3),
+    Rule("repeated_lines", "dup_line_chars / line_chars", high=0.3),
 )
 
 
@@ -71,6 +71,8 @@ def _measures(docs: DataFrame, text: str) -> DataFrame:
         {
             "n_lines": F.size("_lines").cast("bigint"),
             "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
+            "line_chars": F.length(F.array_join("_lines", "")).cast("bigint"),
+            "dup_line_chars": (F.length(F.array_join("_lines", "")) - F.length(F.array_join(F.array_distinct("_lines"), ""))).cast("bigint"),
             "_sorted": F.when(repeats, F.array_sort(F.transform("_windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))),
         }
     )

@@ -164,6 +164,15 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert quality_rules.keep_good(docs).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_repeated_lines_count_by_their_length(spark):
+    prose = " ".join(f"the {a}{b} of it" for a in "abcdef" for b in "uvwxyz")
+    lines = "\n".join(f"the {a} of it" for a in "abcdefghij")
+    texts = [f"Read on\n{prose}\nRead on", "\n".join([lines, "and this is the line that stands here"] * 2)]
+    rows = quality_rules.judge(documents(spark, texts)).orderBy("doc_id").collect()
+    assert rows[0].kept and (rows[0].n_dup_lines, rows[0].dup_line_chars) == (1, 7)
+    assert "repeated_lines" in rows[1].failed_rules
+
+
 def test_raked_weights_meet_all_targets(spark):
     cells = spark.createDataFrame([("a", "x", 60), ("a", "y", 30), ("b", "x", 20), ("b", "y", 28)], "source string, lang string, tokens long")
     halves = {d: spark.createDataFrame([(v, 0.5) for v in vs], f"{d} string, share double") for d, vs in (("source", "ab"), ("lang", "xy"))}
