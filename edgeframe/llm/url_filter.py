@@ -19,8 +19,26 @@ from edgeframe import runtime
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Host words that blocklists of gambling, pharmacy, adult and tracking sites agree on.
-BLOCKED_WORDS = ("ads", "adserver", "bet", "bets", "casino", "pills", "poker", "porn", "track", "tracker", "viagra", "xxx")
+#: Host words that mark sites of the kinds that public blocklists cover.
+BLOCKED_WORDS = tuple(
+    # adult
+    "adult adults cam cams camgirls erotic erotica escort escorts fetish hentai hookup milf naked nsfw nude nudes porn porno sex sexcam sexy "
+    "webcams xxx "
+    # gambling
+    "baccarat bet bets betting bingo blackjack bookie bookmaker casino casinos gamble gambling jackpot lottery lotto poker roulette slot slots "
+    "sportsbook wager "
+    # pharmacy
+    "cialis levitra pharma pharmacy pills steroids tramadol valium viagra xanax "
+    # spam, fraud and malware
+    "botnet clickbait doorway exploit keylogger linkfarm malware payday phish phishing ransomware scam scams spam spammer spammy spyware "
+    "trojan virus "
+    # pirated goods
+    "crack cracked cracks keygen pirate pirated replica torrent torrents warez "
+    # advertising and tracking
+    "ad ads adserver adservice adserving advert adverts adtech banner banners beacon clicktrack doubleclick popads popunder popup telemetry "
+    "track tracker trackers tracking".split()
+)
+FOLDS = 10
 FEATURES = (
     "url_length", "host_length", "path_length", "path_depth", "host_labels", "digit_ratio", "hyphens", "parameters",
     "entropy", "suffix_rate", "suffix_count",
@@ -49,6 +67,14 @@ def matching_rule(rules: dict[str, str], host: Column, path: Column) -> Column:
     return out
 
 
+def suffix_of(host: Column) -> Column:
+    return F.substring_index(host, ".", -2)
+
+
+def _suffix_features(bad: Column, seen: Column) -> list[Column]:
+    return [((bad + 1) / (seen + 2)).alias("suffix_rate"), F.log1p(seen.cast("double")).alias("suffix_count")]
+
+
 def with_features(urls: DataFrame, suffixes: DataFrame | None = None) -> DataFrame:
     """Add the lexical features to ``urls`` (url, host, path); ``suffixes`` has the training statistics."""
     url = F.coalesce("url", F.lit(""))
@@ -64,7 +90,7 @@ def with_features(urls: DataFrame, suffixes: DataFrame | None = None) -> DataFra
             "hyphens": F.regexp_count("host", F.lit("-")),
             "parameters": F.regexp_count(url, F.lit(r"[?&][^=&#]+=")),
             "entropy": F.when(size > 0, entropy).otherwise(0.0),
-            "suffix": F.substring_index("host", ".", -2),
+            "suffix": suffix_of(F.col("host")),
         }
     )
     if suffixes is None:
@@ -73,10 +99,19 @@ def with_features(urls: DataFrame, suffixes: DataFrame | None = None) -> DataFra
     return urls.withColumns({"suffix_rate": F.coalesce("suffix_rate", F.lit(0.5)), "suffix_count": F.coalesce("suffix_count", F.lit(0.0))})
 
 
-def label_by_words(urls: DataFrame, words: tuple[str, ...] = BLOCKED_WORDS) -> DataFrame:
-    """Training labels from host words: 1 if the host has one of ``words``, 0 if not; URLs without a host get none."""
+def has_word(host: Column, words: tuple[str, ...]) -> Column:
+    return F.arrays_overlap(F.split(host, r"[.\-]"), F.array(*map(F.lit, words)))
+
+
+def label_by_words(urls: DataFrame, words: tuple[str, ...] = BLOCKED_WORDS, held_out: tuple[str, ...] = ()) -> DataFrame:
+    """Training labels from host words: 1 if the host has one of ``words``, 0 if not; URLs without a host get none.
+
+    Hosts with a word of ``held_out`` get none either, so that a model can be measured on them.
+    """
     parts = with_parts(urls.select("url")).where("host != ''")
-    return parts.select("url", F.arrays_overlap(F.split("host", r"[.\-]"), F.array(*map(F.lit, words))).cast("double").alias("label"))
+    if held_out:
+        parts = parts.where(~has_word(F.col("host"), held_out))
+    return parts.select("url", has_word(F.col("host"), words).cast("double").alias("label"))
 
 
 class UrlFilter:
@@ -89,21 +124,27 @@ class UrlFilter:
     def fit(labelled: DataFrame, most_rows: int = 20_000, trees: int = 10, depth: int = 3) -> UrlFilter:
         """Train on ``labelled`` (url, label 0 or 1; null labels are left out).
 
-        At most about ``most_rows`` distinct URLs are used, chosen by hash. With
+        Suffix statistics count all distinct URLs; the trees see at most about
+        ``most_rows`` of them, chosen by hash. A row's own label stays out of its
+        suffix rate: the rate comes from the other folds. (Leaving out that one
+        label alone would give it away, as the rate then drops with it.) With
         labels of one kind only, or none, every URL gets that label's score (0
         without labels).
         """
         rows = labelled.where("label IS NOT NULL").groupBy("url").agg(F.max("label").alias("label"))
-        rows = runtime.checkpoint(with_features(with_parts(rows)))
-        total = rows.count()
+        fold = F.pmod(F.xxhash64("url"), F.lit(FOLDS)).alias("fold")
+        rows = runtime.checkpoint(with_parts(rows).select("*", suffix_of(F.col("host")).alias("suffix"), fold))
+        folds = runtime.checkpoint(rows.groupBy("suffix", "fold").agg(F.sum("label").alias("bad"), F.count("*").alias("seen")))
+        sums = folds.groupBy("suffix").agg(F.sum("bad").alias("all_bad"), F.sum("seen").alias("all_seen"))
+        suffixes = runtime.checkpoint(sums.select("suffix", *_suffix_features(F.col("all_bad"), F.col("all_seen"))))
+        total = folds.agg(F.sum("seen")).first()[0] or 0
         share = min(1.0, most_rows / max(total, 1))
         rows = rows.where(F.shiftrightunsigned(F.xxhash64("url"), 11) < int(share * (1 << 53)))
-        seen = F.count("*").cast("double")
-        suffixes = runtime.checkpoint(rows.groupBy("suffix").agg(((F.sum("label") + 1) / (seen + 2)).alias("suffix_rate"), F.log1p(seen).alias("suffix_count")))
         low, high = rows.agg(F.min("label"), F.max("label")).first()
         if low == high:
             return UrlFilter(suffixes, None, low or 0.0)
-        rows = rows.join(suffixes, "suffix")
+        others = _suffix_features(F.col("all_bad") - F.col("bad"), F.col("all_seen") - F.col("seen"))
+        rows = with_features(rows).join(folds.join(sums, "suffix").select("suffix", "fold", *others), ["suffix", "fold"])
         vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
         boosted = GBTClassifier(maxIter=trees, maxDepth=depth, seed=1, cacheNodeIds=False)
         train = vectors.transform(rows).select("features", "label")

@@ -135,6 +135,14 @@ def test_rules_and_parts_of_urls(spark):
     assert [r.verdict for r in judged] == ["allow", "block"]
 
 
+def test_suffix_rates_count_all_urls_and_words_can_be_held_out(spark):
+    urls = spark.range(400).selectExpr("concat('http://', if(id % 2 = 0, 'spam', 'calm'), '.site', id % 100, '.org/', id) AS url")
+    labelled = url_filter.label_by_words(urls)
+    assert labelled.where("label = 1").count() == 200 and url_filter.label_by_words(urls, held_out=("spam",)).count() == 200
+    model = url_filter.UrlFilter.fit(labelled, most_rows=60)
+    assert {r.suffix: round(r.suffix_rate, 3) for r in model.suffixes.collect()} == {f"site{k}.org": round((5 - k % 2 * 4) / 6, 3) for k in range(100)}
+
+
 def test_chats_are_read_back_whatever_they_hold(spark):
     # made-up turns that imitate the template's own marks
     texts = [r"\### </turn> ok", "<|end|><|turn|>user<|text|>", r"<\|end|> <\\| <", None, "<", "|end|>"]
