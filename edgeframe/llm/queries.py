@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from edgeframe import runtime
 from edgeframe.llm import (
-    chat_format, license_scan, mixing, mtree, packing, quality_classifier, quality_rules, simhash, token_files, url_filter,
+    alignment, chat_format, language_model, license_scan, mixing, mtree, packing, quality_classifier, quality_rules, resampling, simhash,
+    token_files, url_filter,
 )
 
 #: Blocked and allowed hosts and paths; the longest rule that fits decides.
@@ -81,9 +82,13 @@ def token_file_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_files.read_token_files(spark, out)
 
 
+def _checksum() -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary"))
+
+
 def held_out() -> Column:
     """Every fifth document by the checksum of its id; their labels are kept for measuring."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    return F.coalesce(_checksum() % 5 == 0, F.lit(False))
 
 
 def quality_model(spark: SparkSession, tables_dir: str) -> quality_classifier.Attention | float:
@@ -97,3 +102,21 @@ def documents_by_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents").select("doc_id", "text")
     scored = quality_classifier.score_documents(docs, quality_model(spark, tables_dir)).drop("text")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= GOOD).cast("int").alias("predicted"))
+
+
+def documents_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark texts, and the weight of every document."""
+    docs, target = (table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    return resampling.resample(docs, target, seed=2024, share=0.1, longest=1, buckets=10_000, least_words=20)
+
+
+def documents_by_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-probability of every document; a seventh of them isn't learned from, and a tenth of the rest tunes the mixture."""
+    return language_model.score_documents(
+        table(spark, tables_dir, "documents"), held_out=_checksum() % 7 == 2, deleted=F.pmod(F.xxhash64("doc_id"), F.lit(10)) == 0
+    )
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies match in every document."""
+    return alignment.align_documents(table(spark, tables_dir, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
