@@ -30,7 +30,7 @@ from edgeframe.llm import texts, tokens
 from edgeframe.llm.texts import expand, raw, slices, squeeze
 from edgeframe.operators.skew import balanced_lookup_join, find_hot_keys
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 3 << 20
 SPACE = "▁"  # stands for a space in piece vocabularies
 PAIR_BITS = 24  # a pair of ids is one number: the first id above these bits, the second below
 
