@@ -23,7 +23,7 @@ from edgeframe import runtime
 from edgeframe.llm import texts
 from edgeframe.llm.texts import expand, squeeze
 
-SHARD_KEYS = 2_000_000
+SHARD_KEYS = 1_000_000
 KEY_BYTES = 6  # with the shard, which other bits choose, enough to tell a shard's keys apart
 PACKS = "shard int, block long, keys binary, amounts binary"
 ANSWERS = "shard int, block long, totals binary, n_keys long"

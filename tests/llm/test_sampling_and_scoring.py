@@ -106,7 +106,7 @@ def plain_scores(rows, held_out, trust):
     return out
 
 
-@pytest.mark.parametrize("shard_keys", [40, 2_000_000])
+@pytest.mark.parametrize("shard_keys", [40, 1_000_000])
 def test_language_model_equals_the_plain_rule(spark, monkeypatch, shard_keys):
     learned = []
     monkeypatch.setattr(packed_counts, "SHARD_KEYS", shard_keys)
