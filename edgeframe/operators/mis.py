@@ -9,11 +9,11 @@ depend on partitioning or row order, and a resumed run draws what an
 uninterrupted one would have drawn.
 
 A priority follows from seed, round and id alone, so each edge row tells by
-itself which end beats the other, without a join. A round collects the beaten
-vertices, joins the edges to the winners to find the excluded neighbours, writes
-the new vertex state, and then writes the edges between vertices that are still
-undecided. Hub vertices have their edge rows split into pieces for these joins
-(see :mod:`.skew`).
+itself which end beats the other, without a join. A round finds the unbeaten
+vertices, joins the edges to them to find the excluded neighbours, and writes
+two tables: the vertices it decided, and the edges between those still
+undecided. So later rounds touch only what is left. Hub vertices have their edge
+rows split into pieces for these joins (see :mod:`.skew`).
 """
 
 from __future__ import annotations
@@ -25,12 +25,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edgeframe.functions.hashing import priority as draw
+from edgeframe.operators.graph import remove_vertices
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, HotKeys, add_salt, balanced_lookup_join, fan_out, find_hot_keys, hot_keys_of
-from edgeframe.runtime import new_run_dir, own_run_dir, read_finished
+from edgeframe.runtime import StepLog, new_run_dir, own_run_dir
 
 SEED = 42
 MAX_ROUNDS = 100
-_ONE_GROUP = "_grp"
 
 
 def undirected_simple(pairs: DataFrame, a: str = "src", b: str = "dst", group_cols: list[str] | None = None) -> DataFrame:
@@ -76,7 +76,7 @@ def neighbours_of(sym_edges: DataFrame, ids: DataFrame) -> DataFrame:
 
 @dataclass
 class MisRun:
-    """Membership of every vertex, and where the run keeps its rounds."""
+    """Membership of every vertex decided so far, and where the run keeps its rounds."""
 
     members: DataFrame  # group columns + id, in_set, decided_round
     rounds: int
@@ -96,99 +96,82 @@ def maximal_independent_set(
 ) -> MisRun:
     """Seeded MIS of a symmetric simple edge table (group columns, ``src, dst``).
 
-    Vertices are the edge ends. Each completed round writes the vertex state
-    and remaining edges to ``run_dir`` and then a round marker; calling again
+    Vertices are the edge ends. Each round is kept in ``run_dir``; calling again
     with the same folder, edges and settings resumes after the last completed
-    round; other edges or settings start afresh. ``round_budget`` caps the rounds performed by one call. Raises
-    ``RuntimeError`` when ``max_rounds`` pass with vertices still undecided.
+    round; other edges or settings start afresh. ``round_budget`` caps the rounds
+    performed by one call. Raises ``RuntimeError`` when ``max_rounds`` pass with
+    vertices still undecided.
     """
     spark = sym_edges.sparkSession
     g = list(group_cols or [])
-    ungrouped = not g
-    if ungrouped:
-        sym_edges = sym_edges.withColumn(_ONE_GROUP, F.lit(0))
-        g = [_ONE_GROUP]
-    edges = sym_edges.select(*g, "src", "dst")
-    run_dir = own_run_dir(run_dir, edges, seed, piece_rows, max_hot_keys) if run_dir else new_run_dir(spark, "mis")
-
-    degrees_path = f"{run_dir}/degrees"
-    degrees = read_finished(spark, degrees_path)
-    if degrees is None:
-        edges.groupBy(*g, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree")).write.parquet(
-            f"{degrees_path}/attempt=a{uuid.uuid4().hex}"
-        )
-        degrees = spark.read.parquet(degrees_path).drop("attempt")
+    inputs = StepLog(spark, new_run_dir(spark, "mis-input") if run_dir is None else f"{run_dir}/input-{uuid.uuid4().hex}")
+    edges = inputs.write(sym_edges.select(*g, "src", "dst"), "edges")
+    log = StepLog(spark, own_run_dir(run_dir, edges, seed, piece_rows, max_hot_keys) if run_dir else new_run_dir(spark, "mis"))
+    degrees = inputs.write(edges.groupBy(*g, F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("degree")), "degrees")
     hot_src, hot_dst = _as_ends(find_hot_keys(degrees, g + ["id"], "degree", piece_rows, max_hot_keys), g)
+    if log.last("edges") is None:
+        log.write(add_salt(add_salt(edges, hot_src, ["dst"], "s_src"), hot_dst, ["src"], "s_dst"), "edges")
+    r = log.last("edges")
+    undecided = degrees.count() - (log.read_all("decided").where(F.col("decided_round") <= r).count() if r else 0)
 
-    marks = read_finished(spark, f"{run_dir}/rounds")
-    done = int(marks.agg(F.max("round")).first()[0]) if marks is not None else -1
-    if done >= 0:
-        mark = marks.where(F.col("round") == done).first()
-        state = spark.read.parquet(mark["state_path"])
-        remaining = spark.read.parquet(mark["edges_path"]).select(*g, "src", "dst", "s_src", "s_dst")
-        undecided = int(mark["n_undecided"])
-        r = done
-    else:
-        salted = add_salt(add_salt(edges, hot_src, ["dst"], "s_src"), hot_dst, ["src"], "s_dst")
-        edges_path = f"{run_dir}/edges/round=0/attempt=a{uuid.uuid4().hex}"
-        salted.write.parquet(edges_path)
-        remaining = spark.read.parquet(edges_path)
-        start = degrees.select(*g, "id", F.lit(None).cast("boolean").alias("in_set"), F.lit(None).cast("int").alias("decided_round"))
-        state_path = f"{run_dir}/state/round=0/attempt=a{uuid.uuid4().hex}"
-        start.write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-        undecided = state.count()
-        _mark(spark, run_dir, 0, state_path, edges_path, undecided)
-        r = 0
-
+    src, dst = F.col("src"), F.col("dst")
     performed = 0
     while undecided > 0 and (round_budget is None or performed < round_budget):
         if r >= max_rounds:
             raise RuntimeError(f"{undecided} vertices still undecided after {max_rounds} rounds")
+        left = log.read("edges", r)
+        ends = left.groupBy(*g, src.alias("id")).agg(F.max(_beats(draw(seed, r + 1, dst), dst, draw(seed, r + 1, src), src)).alias("beaten"))
+        winners = ends.where(~F.col("beaten")).select(*g, "id")
+        if r:  # vertices that lost their last neighbour in the round before have none to beat
+            before = log.read("edges", r - 1).select(*g, src.alias("id")).distinct()
+            decided = log.read("decided", r).select(*g, "id")
+            winners = winners.unionByName(before.join(decided, g + ["id"], "left_anti").join(ends, g + ["id"], "left_anti"))
+        winners = log.write(winners, "winners", r + 1)
+        by_winner = fan_out(winners.withColumnRenamed("id", "src"), hot_src, "s_src")
+        losers = left.join(by_winner, g + ["src", "s_src"], "left_semi").select(*g, dst.alias("id")).distinct()
         r += 1
-        src, dst = F.col("src"), F.col("dst")
-        beaten = remaining.where(_beats(draw(seed, r, dst), dst, draw(seed, r, src), src)).select(*g, src.alias("id")).distinct()
-        winners = state.where(F.col("decided_round").isNull()).select(*g, "id").join(beaten, g + ["id"], "left_anti")
-        w_src = fan_out(winners.withColumnRenamed("id", "src"), hot_src, "s_src")
-        losers = remaining.join(w_src, g + ["src", "s_src"], "left_semi").select(*g, dst.alias("id")).distinct()
-        new_state = (
-            state.join(winners.withColumn("won", F.lit(True)), g + ["id"], "left")
-            .join(losers.withColumn("lost", F.lit(True)), g + ["id"], "left")
-            .select(
-                *g,
-                "id",
-                F.when(F.col("won"), F.lit(True)).when(F.col("lost"), F.lit(False)).otherwise(F.col("in_set")).alias("in_set"),
-                F.when(F.col("won") | F.col("lost"), F.lit(r)).otherwise(F.col("decided_round")).cast("int").alias("decided_round"),
-            )
-        )
-        state_path = f"{run_dir}/state/round={r}/attempt=a{uuid.uuid4().hex}"
-        new_state.write.parquet(state_path)
-        state = spark.read.parquet(state_path)
-        undecided = state.where(F.col("decided_round").isNull()).count()
+        members = winners.withColumn("in_set", F.lit(True)).unionByName(losers.withColumn("in_set", F.lit(False)))
+        decided = log.write(members.withColumn("decided_round", F.lit(r)), "decided", r)
 
         # All neighbours of a winner are excluded, so dropping the excluded vertices' edges drops the winners' too.
-        out = state.where((F.col("decided_round") == r) & ~F.col("in_set")).select(*g, "id")
+        out = decided.where(~F.col("in_set")).select(*g, "id")
         out_src = fan_out(out.withColumnRenamed("id", "src"), hot_src, "s_src")
         out_dst = fan_out(out.withColumnRenamed("id", "dst"), hot_dst, "s_dst")
-        left = remaining.join(out_src, g + ["src", "s_src"], "left_anti").join(out_dst, g + ["dst", "s_dst"], "left_anti")
-        edges_path = f"{run_dir}/edges/round={r}/attempt=a{uuid.uuid4().hex}"
-        left.select(*g, "src", "dst", "s_src", "s_dst").write.parquet(edges_path)
-        remaining = spark.read.parquet(edges_path)
-        _mark(spark, run_dir, r, state_path, edges_path, undecided)
+        rest = left.join(out_src, g + ["src", "s_src"], "left_anti").join(out_dst, g + ["dst", "s_dst"], "left_anti")
+        log.write(rest.select(*g, "src", "dst", "s_src", "s_dst"), "edges", r)
+        undecided -= decided.count()
         performed += 1
 
-    members = state.select(*g, "id", "in_set", "decided_round")
-    if ungrouped:
-        members = members.drop(_ONE_GROUP)
-    return MisRun(members, r, run_dir, undecided == 0)
+    none = degrees.limit(0).select(*g, "id", F.lit(True).alias("in_set"), F.lit(0).alias("decided_round"))
+    return MisRun(log.read_all("decided") if r else none, r, log.folder, undecided == 0)
 
 
-def _mark(spark, run_dir: str, r: int, state_path: str, edges_path: str, undecided: int) -> None:
-    """Write the round marker last: its commit marks the round as complete."""
-    row = [(state_path, edges_path, int(undecided))]
-    spark.createDataFrame(row, "state_path STRING, edges_path STRING, n_undecided BIGINT").coalesce(1).write.parquet(
-        f"{run_dir}/rounds/round={r}/attempt=a{uuid.uuid4().hex}"
-    )
+def independent_batches(sym_edges: DataFrame, seed: int = SEED, max_rounds: int = MAX_ROUNDS, run_dir: str | None = None) -> DataFrame:
+    """Number the vertices of a symmetric simple graph so that no edge joins two of one batch: ``id, batch``.
+
+    Batch 1 is the seeded maximal independent set, batch 2 that of the vertices
+    left over, and so on. Every vertex has a neighbour in each batch before its
+    own, so there are at most as many batches as the largest degree plus one.
+    Calling again with the same ``run_dir`` and edges goes on after the last
+    finished batch.
+    """
+    spark = sym_edges.sparkSession
+    log = StepLog(spark, own_run_dir(run_dir, sym_edges, seed) if run_dir else new_run_dir(spark, "batches"))
+    if log.last("edges") is None:
+        log.write(sym_edges.select("src", "dst"), "edges")
+    batch = log.last("edges")
+    edges = log.read("edges", batch)
+    alone = log.read("alone", batch) if batch else edges.select(F.col("src").alias("id")).limit(0)
+    while not (edges.isEmpty() and alone.isEmpty()):
+        batch += 1
+        members = maximal_independent_set(edges, seed, max_rounds).members
+        chosen = members.where("in_set").select("id").unionByName(alone)
+        chosen = log.write(chosen.select("id", F.lit(batch).alias("batch")), "batches", batch)
+        rest = log.write(remove_vertices(edges, chosen), "rest", batch)
+        loose = members.where("NOT in_set").select("id").join(rest.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
+        alone = log.write(loose, "alone", batch)  # all neighbours have a batch
+        edges = log.write(rest, "edges", batch)
+    return log.read_all("batches") if batch else alone.select("id", F.lit(0).alias("batch"))
 
 
 def round_summary(members: DataFrame, group_cols: list[str] | None = None) -> DataFrame:

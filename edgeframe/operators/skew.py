@@ -47,7 +47,8 @@ def find_hot_keys(
     total = counts.agg(F.sum(count_col)).first()[0] or 0
     piece = max(int(piece_rows), -(-int(total) // int(max_hot_keys)), 1)
     c = F.col(count_col)
-    table = counts.where(c > piece).select(*keys, F.ceil(c / F.lit(piece)).cast("int").alias(_PIECES))
+    # when all rows together are too few for a hot key, the joins with the empty table are optimised away
+    table = counts.where(c > piece if total > piece else F.lit(False)).select(*keys, F.ceil(c / F.lit(piece)).cast("int").alias(_PIECES))
     return HotKeys(table, list(keys), piece)
 
 

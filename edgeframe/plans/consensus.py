@@ -7,7 +7,7 @@ the configured cluster size, not from how many voted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeframe.operators import agreement as ag
@@ -127,6 +127,90 @@ def foreign_voters(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _number(column: str) -> Column:
+    """The column with NaN as null."""
+    return F.when(~F.isnan(column), F.col(column))
+
+
+def run_consensus_recovery(accepts: DataFrame, cluster_nodes: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
+    """Write ``proposals`` under ``out_dir``: the next proposal of every configured instance without a decision.
+
+    The node that starts up first proposes, in a ballot above all that were ever
+    logged. It has to carry the value of the highest ballot that a configured
+    voter accepted; without one it is free, and proposes a value of its own.
+    """
+    votes, sizes = ag.cluster_votes(accepts, cluster_nodes), ag.cluster_sizes(cluster_nodes)
+    undecided = sizes.join(ag.decided_pairs(ag.vote_counts(votes), sizes), "instance", "left_anti")
+    starts = cluster_nodes.where("node_id IS NOT NULL").groupBy("instance", "node_id").agg(F.min(_number("startup_delay")).alias("delay"))
+    first = starts.groupBy("instance").agg(F.min(F.struct(F.col("delay").isNull(), "delay", "node_id")).alias("first"))
+    ballots = accepts.groupBy("instance").agg(F.max("ballot").alias("highest"))
+    held = ag.latest_value(votes).select("instance", F.col("value").alias("held"))
+    rows = undecided.join(first, "instance").join(ballots, "instance", "left").join(held, "instance", "left")
+    proposals = rows.select(
+        "instance", F.col("first.node_id").alias("proposer"), (F.greatest(F.coalesce("highest", F.lit(0)), F.lit(0)) + 1).cast("bigint").alias("ballot"),
+        F.coalesce("held", F.col("first.node_id") * F.col("n_voters")).alias("value"), F.col("held").isNotNull().alias("adopted"),
+    )
+    proposals.write.mode(mode).parquet(f"{out_dir}/proposals")
+    return accepts.sparkSession.read.parquet(f"{out_dir}/proposals")
+
+
+def consensus_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Next proposal of every undecided instance."""
+    accepts, nodes = (read_table(spark, tables_dir, name) for name in ("accepts", "cluster_nodes"))
+    return run_consensus_recovery(accepts, nodes, new_run_dir(spark, "consensus-recovery"))
+
+
+def accept_timers(cluster_nodes: DataFrame) -> DataFrame:
+    """``instance, proposer, timer_seconds``: the longest accept-phase timer that each node has."""
+    timers = cluster_nodes.groupBy("instance", F.col("node_id").alias("proposer")).agg(F.max(_number("phase2_timer")).alias("timer_seconds"))
+    return timers.where("proposer IS NOT NULL AND timer_seconds IS NOT NULL")
+
+
+def proposal_timeouts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each proposal that a majority accepted had its majority before the proposer's accept timer ran out.
+
+    The timer starts with the first acceptance. A voter arrives once, and the
+    arrivals of one proposal are at most as many as its cluster has nodes.
+    """
+    accepts, nodes = (read_table(spark, tables_dir, name) for name in ("accepts", "cluster_nodes"))
+    proposal = ["instance", "ballot", "proposer", "value"]
+    voters = ag.cluster_votes(accepts, nodes).groupBy(*proposal, "voter").agg(F.min("logged_at").alias("logged_at"), F.min("received_at").alias("arrived_at"))
+    found = voters.groupBy(*proposal).agg(F.min("logged_at").alias("started_at"), F.sort_array(F.collect_list("arrived_at")).alias("arrivals"))
+    known = found.join(ag.cluster_sizes(nodes), "instance").where(F.size("arrivals") >= F.col("quorum")).join(accept_timers(nodes), ["instance", "proposer"])
+    timed = known.withColumn("quorum_at", F.element_at("arrivals", F.col("quorum").cast("int")))
+    seconds = (F.unix_micros("quorum_at") - F.unix_micros("started_at")) / F.lit(1_000_000.0)
+    return timed.select(*proposal, "started_at", "quorum_at", "timer_seconds", (seconds <= F.col("timer_seconds")).alias("in_time"))
+
+
+def run_consensus_audit(accepts: DataFrame, cluster_nodes: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
+    """Write ``breaches`` under ``out_dir``: every vote that breaks a rule of the protocol.
+
+    ``stale``: the voter had already voted in a higher ballot. ``split``: it also
+    accepted another value in the same ballot. ``overruled``: a lower ballot had
+    decided another value.
+    """
+    votes = ag.cluster_votes(accepts, cluster_nodes)
+    decided = ag.decided_pairs(ag.vote_counts(votes), ag.cluster_sizes(cluster_nodes))
+    decisions = decided.groupBy("instance").agg(F.collect_set(F.struct("ballot", "value")).alias("decided"))  # at most two per ballot
+    cast = votes.groupBy("instance", "ballot", "proposer", "voter", "value").agg(F.min("logged_at").alias("cast_at"))
+    ballots = cast.groupBy("instance", "voter", "ballot").agg(F.min("cast_at").alias("first_cast"), (F.min("value") != F.max("value")).alias("split"))
+    higher = Window.partitionBy("instance", "voter").orderBy(F.desc("ballot")).rowsBetween(Window.unboundedPreceding, -1)
+    ballots = ballots.withColumn("higher_cast", F.min("first_cast").over(higher)).drop("first_cast")
+    rows = cast.join(ballots, ["instance", "voter", "ballot"]).join(decisions, "instance", "left")
+    other = F.exists("decided", lambda d: (d["ballot"] < F.col("ballot")) & (d["value"] != F.col("value")))
+    flags = {"stale": F.col("higher_cast") < F.col("cast_at"), "split": F.col("split"), "overruled": other}
+    checked = rows.withColumns({name: F.coalesce(flag, F.lit(False)) for name, flag in flags.items()})
+    breaches = checked.where("stale OR split OR overruled").select("instance", "ballot", "proposer", "voter", "value", "cast_at", "stale", "split", "overruled")
+    breaches.write.mode(mode).parquet(f"{out_dir}/breaches")
+    return accepts.sparkSession.read.parquet(f"{out_dir}/breaches")
+
+
+def consensus_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes that break a rule of the consensus protocol."""
+    accepts, nodes = (read_table(spark, tables_dir, name) for name in ("accepts", "cluster_nodes"))
+    return run_consensus_audit(accepts, nodes, new_run_dir(spark, "consensus-audit"))
+
+
 # SQL statements over tables named ``accepts`` and ``cluster_nodes``.
 
 LATEST_VALUE_SQL = """
@@ -200,3 +284,35 @@ FROM accepts a WHERE a.voter IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM cluster_nodes n WHERE n.instance = a.instance AND n.node_id = a.voter)
 GROUP BY a.instance, a.voter
 """
+
+CONSENSUS_RECOVERY_SQL = _DECIDED + """
+, st AS (SELECT instance, node_id, min(startup_delay) FILTER (WHERE NOT isnan(startup_delay)) AS delay FROM cluster_nodes GROUP BY ALL),
+p AS (SELECT instance, node_id AS proposer FROM st QUALIFY row_number() OVER (PARTITION BY instance ORDER BY delay NULLS LAST, node_id) = 1),
+b AS (SELECT instance, max(ballot) AS highest FROM accepts GROUP BY instance),
+h AS (SELECT instance, value AS held FROM v QUALIFY row_number() OVER (PARTITION BY instance ORDER BY ballot DESC, value DESC) = 1)
+SELECT s.instance, proposer, (greatest(coalesce(highest, 0), 0) + 1)::BIGINT AS ballot, coalesce(held, proposer * n_voters)::BIGINT AS value,
+       held IS NOT NULL AS adopted
+FROM s JOIN p USING (instance) LEFT JOIN b USING (instance) LEFT JOIN h USING (instance)
+WHERE s.instance NOT IN (SELECT instance FROM d)
+"""
+
+PROPOSAL_TIMEOUTS_SQL = _DECIDED + """
+, w AS (SELECT instance, ballot, proposer, value, voter, min(logged_at) AS logged_at, min(received_at) AS arrived_at FROM v GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY instance, ballot, proposer, value ORDER BY arrived_at) AS k,
+             min(logged_at) OVER (PARTITION BY instance, ballot, proposer, value) AS started_at FROM w),
+t AS (SELECT instance, node_id AS proposer, max(phase2_timer) FILTER (WHERE NOT isnan(phase2_timer)) AS timer_seconds FROM cluster_nodes GROUP BY ALL)
+SELECT instance, ballot, proposer, value, started_at, arrived_at AS quorum_at, timer_seconds,
+       (epoch_us(arrived_at) - epoch_us(started_at)) / 1000000.0e0 <= timer_seconds AS in_time
+FROM r JOIN s USING (instance) JOIN t USING (instance, proposer) WHERE k = quorum AND timer_seconds IS NOT NULL
+"""
+
+CONSENSUS_AUDIT_SQL = _DECIDED + """
+, w AS (SELECT instance, ballot, proposer, voter, value, min(logged_at) AS cast_at FROM v GROUP BY ALL),
+flagged AS (
+  SELECT w.*,
+    EXISTS (SELECT 1 FROM w x WHERE x.instance = w.instance AND x.voter = w.voter AND x.ballot > w.ballot AND x.cast_at < w.cast_at) AS stale,
+    EXISTS (SELECT 1 FROM w x WHERE x.instance = w.instance AND x.voter = w.voter AND x.ballot = w.ballot AND x.value <> w.value) AS split,
+    EXISTS (SELECT 1 FROM d WHERE d.instance = w.instance AND d.ballot < w.ballot AND d.value <> w.value) AS overruled
+  FROM w)
+SELECT * FROM flagged WHERE stale OR split OR overruled
+"""

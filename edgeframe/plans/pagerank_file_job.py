@@ -3,9 +3,11 @@
     spark-submit --py-files edgeframe.zip edgeframe/plans/pagerank_file_job.py EDGES OUT [ALPHA MAX_ITER TOL [MODE]]
 
 Reads ``src dst weight`` text files from EDGES, ranks the graph and writes
-unordered ``id rank`` text lines to OUT; prints the elapsed time (without
-session start and the final write) and the steps performed. Intermediate
-steps go to a run folder under ``spark.checkpoint.dir``.
+unordered ``id rank`` text lines to OUT/ranks. Lines that aren't edges go to
+OUT/rejected_lines with the reason. Prints the elapsed time (without session
+start and the final write) and the steps performed. MODE is Spark's save mode:
+``overwrite`` replaces earlier output. Intermediate steps go to a run folder
+under ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import time
 from pyspark.sql import SparkSession
 
 from edgeframe.operators.pagerank import check_parameters, pagerank_run
-from edgeframe.sources.edge_text import read_edges, write_ranks
+from edgeframe.sources.edge_text import read_link_files, write_ranks
 
 
 def pagerank_job(
@@ -25,10 +27,11 @@ def pagerank_job(
 ) -> dict:
     check_parameters(alpha, max_iter, tol)
     started = time.time()
-    run = pagerank_run(read_edges(spark, in_path), alpha, max_iter, tol)
+    edges = read_link_files(spark, in_path, f"{out_path}/rejected_lines", mode)
+    run = pagerank_run(edges, alpha, max_iter, tol)
     summary = run.summary()
     elapsed = time.time() - started
-    write_ranks(run.ranks, out_path, fmt="text", mode=mode)
+    write_ranks(run.ranks, f"{out_path}/ranks", fmt="text", mode=mode)
     summary["elapsed_seconds"] = elapsed
     return summary
 

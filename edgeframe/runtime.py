@@ -16,8 +16,9 @@ from types import ModuleType
 from pyspark import cloudpickle
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -67,6 +68,52 @@ def checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
         spark.conf.set(key, before)
 
 
+class StepLog:
+    """Tables that a loop writes step by step, each in a folder of its own under ``folder``.
+
+    Reading a step back cuts the lineage and lets the next plan take its sizes
+    from the files; the estimates of checkpointed tables grow with every join of
+    a long loop. A loop that is called again with the same folder finds its
+    finished steps and goes on after them. A step that was cut off is written
+    anew beside its remains.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self._paths: dict[str, dict[int, str]] = {}
+        self._schemas: dict[str, StructType] = {}
+
+    def _known(self, name: str) -> dict[int, str]:
+        if name not in self._paths:
+            jvm = self.spark.sparkContext._jvm
+            marks = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}/*/*/_SUCCESS")
+            files = marks.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+            found = sorted(f.getPath().getParent().toString() for f in files or [])
+            self._paths[name] = {int(path.split("/")[-2]): path for path in found}
+        return self._paths[name]
+
+    def last(self, name: str) -> int | None:
+        """Number of the last finished step, or None before the first."""
+        return max(self._known(name), default=None)
+
+    def write(self, df: DataFrame, name: str, step: int = 0) -> DataFrame:
+        known = self._known(name)
+        path = f"{self.folder}/{name}/{step}/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        known[step], self._schemas[name] = path, df.schema
+        return self.read(name, step)
+
+    def _reader(self, name: str) -> DataFrameReader:
+        return self.spark.read.schema(self._schemas[name]) if name in self._schemas else self.spark.read
+
+    def read(self, name: str, step: int = 0) -> DataFrame:
+        return self._reader(name).parquet(self._known(name)[step])
+
+    def read_all(self, name: str) -> DataFrame:
+        """All finished steps of a table together; there has to be one."""
+        return self._reader(name).parquet(*self._known(name).values())
+
+
 def read_parquet_or_none(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     """Read a Parquet folder, or return None when it does not exist yet."""
     try:

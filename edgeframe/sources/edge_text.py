@@ -8,29 +8,30 @@ with the first reason it fails, never both.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edgeframe.functions.text import as_decimal, as_int64, field, fields, is_positive_finite, trimmed
 from edgeframe.operators.skew import balanced_lookup_join
+from edgeframe.runtime import StepLog, new_run_dir
 
 
 def text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Numbered lines of every text file under ``path``: ``file_name, line_no, line`` (1-based).
 
-    Line numbers need each file in one piece, so each file is read whole by one
-    task (``wholetext``) and exploded into lines right away. Use it for files
-    whose meaning depends on line order; :func:`read_edges` reads large edge
-    lists line by line instead, split across tasks.
+    A newline, a carriage return or the two together end a line. Files are read
+    in Spark's splits, whatever their size: a line's place in its split is known
+    from the read, and the lines of the file's earlier splits are added to it.
+    The lines are written once, so that places and counts come from one reading.
     """
-    files = spark.read.text(path, wholetext=True).select(
-        F.col("_metadata.file_path").alias("file_name"), F.col("value")
-    )
-    body = F.regexp_replace("value", "\\n$", "")
-    lines = files.where(F.length("value") > 0).select(
-        "file_name", F.posexplode(F.split(body, "\\n", -1)).alias("pos", "line")
-    )
-    return lines.select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line")
+    place = F.monotonically_increasing_id().alias("place")
+    split = F.col("_metadata.file_block_start").alias("split")
+    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), split, place, F.col("value").alias("line"))
+    lines = StepLog(spark, new_run_dir(spark, "text-lines")).write(raw, "lines")
+    splits = lines.groupBy("file_name", "split").agg(F.min("place").alias("first"), F.count("*").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1))
+    splits = splits.select("file_name", "split", (F.coalesce(earlier, F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(splits, ["file_name", "split"]).select("file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
 def _parsed_link_lines(lines: DataFrame) -> DataFrame:
@@ -128,6 +129,11 @@ def classified_pair_lines(lines: DataFrame) -> DataFrame:
     return _pair_sections(lines)
 
 
+def _unnumbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    number = F.lit(None).cast("bigint").alias("line_no")
+    return spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), number, F.col("value").alias("line"))
+
+
 def read_edges(spark: SparkSession, path: str) -> DataFrame:
     """Read ``src dst weight`` text files into ``src, dst, weight``.
 
@@ -135,11 +141,7 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
     and extra fields ignored; any other bad line fails the read, naming the
     file, the reason and the line.
     """
-    raw = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"), F.lit(None).cast("bigint").alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    parsed = _parsed_link_lines(raw).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
+    parsed = _parsed_link_lines(_unnumbered_lines(spark, path)).where(F.col("reason").isNull() | (F.col("reason") != "blank"))
     message = F.concat(
         F.lit("bad edge line ("), F.col("reason"), F.lit(") in "), F.col("file_name"), F.lit(": "),
         F.col("line"),
@@ -148,18 +150,28 @@ def read_edges(spark: SparkSession, path: str) -> DataFrame:
     return _fail_on(parsed, bad, message).select("src", "dst", "weight")
 
 
-def read_undirected_edges(spark: SparkSession, path: str) -> DataFrame:
-    """Read pair files (timer header, ``u v delay`` lines, blank terminator) into ``src, dst, weight``.
+def read_link_files(spark: SparkSession, path: str, rejects: str, mode: str = "error") -> DataFrame:
+    """Read ``src dst weight`` text files into ``src, dst, weight``, setting bad lines aside.
 
-    One row per good line of each file's graph section; ``weight`` is the delay
-    as a double (null when absent). Bad lines inside a section fail the read.
+    They are written to ``rejects`` as Parquet: ``file_name, line, reason``. Blank
+    lines are skipped. Files are read line by line and split across tasks.
     """
-    tagged = _pair_sections(text_lines(spark, path)).where(F.col("section") == "graph")
-    message = F.concat(F.lit("bad pair line at "), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string"))
-    bad = (F.col("section") == "graph") & ~F.col("good")
-    return _fail_on(tagged, bad, message).select(
-        F.col("u").alias("src"), F.col("v").alias("dst"), F.col("delay").cast("double").alias("weight")
-    )
+    parsed = _parsed_link_lines(_unnumbered_lines(spark, path))
+    parsed.where("reason <> 'blank'").select("file_name", "line", "reason").write.mode(mode).parquet(rejects)
+    return parsed.where("reason IS NULL").select("src", "dst", "weight")
+
+
+def read_undirected_edges(spark: SparkSession, path: str, rejects: str | None = None, mode: str = "error") -> DataFrame:
+    """Read pair files (timer header, ``u v delay`` lines, blank terminator): ``file_name, line_no, u, v, delay``.
+
+    One row per good line of each file's graph section, by the rules of
+    :func:`parse_pair_lines`. The section's other lines take no part; with
+    ``rejects`` they are written there as Parquet: ``file_name, line_no, line``.
+    """
+    lines = text_lines(spark, path)
+    if rejects:
+        pair_line_rejects(lines).write.mode(mode).parquet(rejects)
+    return parse_pair_lines(lines)
 
 
 def _fail_on(df: DataFrame, bad, message) -> DataFrame:

@@ -74,11 +74,31 @@ def test_read_edges_and_bad_line(spark, scratch):
 
 
 def test_read_undirected_edges(spark, scratch):
-    write_text(f"{scratch}/u", "t.txt", ["10", "0 2 1", "1 2 3", "", "9 9 9"])
-    rows = sorted(tuple(r) for r in et.read_undirected_edges(spark, f"{scratch}/u").collect())
-    assert rows == [(0, 2, 1.0), (1, 2, 3.0)]
-    lines = sorted((r["line_no"], r["line"]) for r in et.text_lines(spark, f"{scratch}/u").collect())
-    assert lines == [(1, "10"), (2, "0 2 1"), (3, "1 2 3"), (4, ""), (5, "9 9 9")]
+    write_text(f"{scratch}/u", "t.txt", ["10", "0 2 1", "1 2", "x", "", "9 9 9"])
+    pairs = et.read_undirected_edges(spark, f"{scratch}/u", f"{scratch}/rejects")
+    assert sorted(tuple(r)[1:] for r in pairs.collect()) == [(2, 0, 2, 1), (3, 1, 2, None)]
+    assert [tuple(r)[1:] for r in spark.read.parquet(f"{scratch}/rejects").collect()] == [(4, "x")]
+    assert pairs.first().file_name.endswith("/t.txt")
+
+
+def test_lines_are_numbered_across_splits_and_line_ends(spark, scratch):
+    # made-up files: every line names its number, and all three line ends occur
+    os.makedirs(f"{scratch}/n")
+    ends = ["\n", "\r\n", "\r"]
+    for name, size in (("large", 4000), ("small", 3), ("empty", 0), ("open end", 5)):
+        text = "".join(("" if k % 7 == 0 else f"{name} {k}") + ends[k % 3] for k in range(1, size + 1))
+        with open(f"{scratch}/n/{name}.txt", "w", newline="") as file:
+            file.write(text.rstrip("\r\n") if name == "open end" else text)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    try:
+        lines = et.text_lines(spark, f"{scratch}/n").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    for name, size in (("large", 4000), ("small", 3), ("open%20end", 5)):
+        found = sorted((r.line_no, r.line) for r in lines if r.file_name.endswith(f"/{name}.txt"))
+        assert found == [(k, "" if k % 7 == 0 else f"{name.replace('%20', ' ')} {k}") for k in range(1, size + 1)]
+    assert len(lines) == 4008
 
 
 def test_edges_round_trip_exactly(spark, scratch):
