@@ -54,20 +54,22 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
     Each target has its dimension and ``share``; values without a target get no
     weight. Stops once a cycle changes no weight by more than ``tolerance``,
     relatively, which also happens when no weights can meet all targets, or
-    after ``most_cycles``.
+    after ``most_cycles``. Each cycle is written and read back: plans that grew
+    with every cycle would soon be too large to estimate.
     """
+    log = runtime.StepLog(cells.sparkSession, runtime.new_run_dir(cells.sparkSession, "rake"))
     cells = cells.withColumn("weight", F.col("tokens").cast("double"))
     total = cells.agg(F.sum("weight")).first()[0]
     if not total:
         return cells
-    for _ in range(most_cycles):
+    for cycle in range(most_cycles):
         cells = cells.withColumn("last", F.col("weight"))
         for dimension, target in targets.items():
             sums = cells.groupBy(dimension).agg(F.sum("weight").alias("sum"))
             factor = F.when(F.col("sum") > 0, F.col("share") * F.lit(total) / F.col("sum"))
             factors = sums.join(target, dimension, "left").select(dimension, F.coalesce(factor, F.lit(0.0)).alias("factor"))
             cells = cells.join(factors, dimension).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
-        cells = runtime.checkpoint(cells)
+        cells = log.write(cells, "cells", cycle)
         change = cells.where("weight > 0").agg(F.max(F.abs(F.col("weight") / F.col("last") - 1))).first()[0]
         cells = cells.drop("last")
         if change is None or change <= tolerance:

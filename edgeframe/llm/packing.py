@@ -98,7 +98,8 @@ class SequencePacker:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 1024, max_segments: int = 64, max_loss_tokens: int = 1024
+    docs: DataFrame, tokenizer_path: str, end_id: int, max_tokens: int = 1024, max_segments: int = 64, max_loss_tokens: int = 1024,
+    loss: str | None = None,
 ) -> DataFrame:
     """Pack all ``docs`` (doc_id, text) into sequences; one row per piece.
 
@@ -106,7 +107,10 @@ def pack_documents(
     and a null doc_id stays null. ``start`` and ``doc_tokens`` count the
     document's ids, ``sequence_id`` and ``offset`` place the piece, gapless from
     0, and ``ids_crc32`` is the CRC-32 of its ids as unsigned 32-bit integers.
-    Other columns of ``docs`` are ignored.
+    ``loss`` names a column with the share of a document's tokens that bear loss
+    (0 to 1; null counts as 1), as in instruction data whose prompts are masked;
+    without it all do. Repeated rows are packed one by one. Other columns of
+    ``docs`` are ignored.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +136,10 @@ def pack_documents(
 
         for batch in batches:
             found = []
-            for doc, ids in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
+            for doc, share, ids in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), encoder.encode(batch.column(1))):
                 ids = np.concatenate([ids, end])
                 held[number] = [doc, ids, len(ids)]
-                found += rows(packer.add(number, len(ids)))
+                found += rows(packer.add(number, len(ids), share))
                 number += 1
             if found:
                 yield table(found)
@@ -143,7 +147,8 @@ def pack_documents(
             yield table(found)
 
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(pack, schema)
+    share = F.coalesce(F.col(loss).cast("double"), F.lit(1.0)) if loss else F.lit(1.0)
+    return docs.select(F.col("doc_id").cast("bigint"), "text", share.alias("share")).mapInArrow(pack, schema)
 
 
 runtime.ship_with_tasks(sys.modules[__name__])

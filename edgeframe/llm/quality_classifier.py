@@ -147,12 +147,11 @@ def sample_labels(labels: DataFrame, most_rows: int = 8_000) -> DataFrame:
     return labels.where(F.shiftrightunsigned(F.xxhash64("doc_id", "quality"), 11) < int(share * (1 << 53)))
 
 
-def fit(labelled: DataFrame, most_rows: int = 8_000, most_passages: int = 64) -> Attention | float:
+def fit(labelled: DataFrame, most_rows: int = 8_000) -> Attention | float:
     """Train on ``labelled`` (text, quality 0 or 1; null labels are left out).
 
-    At most about ``most_rows`` different documents are used, chosen by hash, and of each
-    at most ``most_passages`` passages, spread evenly. With one kind of label
-    only, the score is that label for every text, and 0.5 without any.
+    At most about ``most_rows`` different documents are used, chosen by hash, each with
+    all its passages. With one kind of label only, the score is that label for every text, and 0.5 without any.
     """
     labelled = labelled.where("quality IS NOT NULL").select("text", F.col("quality").cast("double").alias("quality"))
     share = min(1.0, most_rows / max(labelled.count(), 1))
@@ -163,7 +162,7 @@ def fit(labelled: DataFrame, most_rows: int = 8_000, most_passages: int = 64) ->
             done = 0
             for texts in batches_of(batch.column(0)):
                 x, first = passages(texts)
-                bags = [x[np.linspace(a, b - 1, min(b - a, most_passages)).astype(int)].tobytes() for a, b in zip(first[:-1], first[1:])]
+                bags = [x[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
                 yield pa.record_batch([pa.array(bags, pa.binary()), batch.column(1)[done : done + len(texts)]], ["bag", "quality"])
                 done += len(texts)
 

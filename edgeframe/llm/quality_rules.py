@@ -17,7 +17,9 @@ SPACE = r"[ \t-\r]+"  # space, tab, line feed, vertical tab, form feed, carriage
 WINDOW = 8
 HELPERS = ("_inner", "_words", "_one", "_two", "_four", "_windows", "_lines", "_sorted", "_at")
 
-#: Frequent function words of English, German, French and Spanish.
+#: Languages of the stop words below; texts in others aren't judged by them.
+STOP_WORD_LANGUAGES = ("en", "de", "fr", "es")
+#: Frequent function words of these languages.
 STOP_WORDS = (
     "a an and are as at be by for from he in is it of on or that the this to was with "
     "auf das dem den der die ein eine für ist mit nicht sich sie und von zu "
@@ -56,13 +58,14 @@ def _measures(docs: DataFrame, text: str) -> DataFrame:
     # without four words that repeat, no eight do
     fours = F.size(F.array_distinct("_four")) < F.size("_four")
     docs = docs.withColumn("_windows", F.when(fours, _joined("_four", 4)))
+    language = F.lower(F.substring_index(F.col("lang"), "-", 1)) if "lang" in docs.columns else F.lit(None).cast("string")
     stop_words = [F.xxhash64(F.lit(w)) for word in STOP_WORDS for w in (word, word.capitalize())]
     docs = docs.withColumns(
         {
             "n_words": F.size("_words").cast("bigint"),
             "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
             "n_symbols": F.regexp_count(whole, F.lit(r"[#*$%&|<>]")).cast("bigint"),
-            "n_stop_words": F.size(F.filter("_one", lambda h: h.isin(stop_words))).cast("bigint"),
+            "n_stop_words": F.when(language.isin(*STOP_WORD_LANGUAGES), F.size(F.filter("_one", lambda h: h.isin(stop_words)))).cast("bigint"),
             "_lines": F.filter(F.split(whole, "\n"), lambda x: x.rlike(r"[^ \t-\r]")),
         }
     )
@@ -100,7 +103,9 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
     Base checks: at least 20 words, and at most 30 % of the words in 8-word
     windows that occur twice or more. A null or blank text has no words and
-    fails the base checks. Columns of ``docs`` with the name of an added one are
+    fails the base checks. The share of stop words counts only where ``lang``
+    names a language that has a list; a missing or null ``lang`` passes. Repeated
+    rows are judged alike. Columns of ``docs`` with the name of an added one are
     replaced.
     """
     measured = _measures(docs, text)
@@ -121,5 +126,6 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text")
 
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The documents that pass, with the columns they came with."""
-    whole = docs.select(F.struct("*").alias("doc"), F.col("text"))
+    language = [F.col("lang")] if "lang" in docs.columns else []
+    whole = docs.select(F.struct("*").alias("doc"), F.col("text"), *language)
     return judge(whole, rules).where("kept").select("doc.*")

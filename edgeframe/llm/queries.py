@@ -66,8 +66,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 
 def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document, and whether the quality rules keep it."""
-    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text"))
-    return judged.drop("text")
+    judged = quality_rules.judge(table(spark, tables_dir, "documents").select("doc_id", "text", "lang"))
+    return judged.drop("text", "lang")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 import zlib
 
 import numpy as np
@@ -9,9 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from edgeframe import runtime
 from edgeframe.llm import (
-    chat_format, components, license_scan, mixing, mtree, packing, quality_classifier, quality_rules, simhash, token_files, tokens, url_filter,
+    chat_format, license_scan, mixing, mtree, packing, quality_classifier, quality_rules, simhash, token_files, tokens, url_filter,
 )
+from edgeframe.operators.components import connected_components
 
 PROSE = "the cat and the dog of it"
 #: Made up: odd texts with white space, marks and letters that tokenizers treat apart.
@@ -61,6 +64,16 @@ def test_packing_places_every_token_once_within_all_limits(spark):
     assert rows.doc_id.nunique() == 45
 
 
+def test_loss_column_closes_sequences(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = documents(spark, [f"{PROSE} {k}" for k in range(60)]).withColumn("answer", F.when(F.col("doc_id") % 2 == 0, 0.0).when(F.col("doc_id") % 3 == 0, 0.5)).coalesce(1)
+    rows = packing.pack_documents(docs, path, end_id=0, max_tokens=64, max_segments=8, max_loss_tokens=24, loss="answer").toPandas()
+    share = {k: 0.0 if k % 2 == 0 else 0.5 if k % 3 == 0 else 1.0 for k in range(60)}
+    rows["loss"] = rows.length * rows.doc_id.map(share)
+    sums = rows.groupby("sequence_id").loss.sum()
+    assert rows.length.sum() == rows.groupby("doc_id").doc_tokens.first().sum() and 20 < sums.max() <= 24
+
+
 def test_packer_respects_loss_tokens():
     packer = packing.SequencePacker((100, 8, 50))
     pieces = [p for k in range(30) for p in packer.add(k, 40, loss=1.0 if k % 2 else 0.0)] + list(packer.finish())
@@ -79,7 +92,7 @@ def test_trie_join_finds_the_groups_of_all_pairs(spark):
     values = sorted(set(values))
     nodes = spark.createDataFrame(list(enumerate(values)), "id long, fp long")
     for cell_rows in (4096, 1):
-        found = {r.node: r.root for r in components.connected_components(simhash.near_links(nodes, 4, cell_rows, run_rows=40)).collect()}
+        found = {r.node: r.root for r in connected_components(simhash.near_links(nodes, 4, cell_rows, run_rows=40)).collect()}
         root = list(range(len(values)))
         for _ in root:
             for i, a in enumerate(values):
@@ -172,6 +185,13 @@ def test_rules_keep_prose_and_reject_junk(spark):
     assert quality_rules.keep_good(docs).collect() == docs.where("doc_id = 0").collect()
 
 
+def test_stop_words_judge_only_languages_that_have_a_list(spark):
+    text = "В прошлом году наш город построил новую школу у реки, и теперь дети со всех улиц ходят туда пешком каждое утро, а вечером там работают кружки для взрослых."
+    docs = documents(spark, [text] * 3).withColumn("lang", F.element_at(F.array(F.lit("ru"), F.lit(None), F.lit("en-GB")), (F.col("doc_id") + 1).cast("int")))
+    assert [r.kept for r in quality_rules.judge(docs).orderBy("doc_id").collect()] == [True, True, False]
+    assert quality_rules.keep_good(docs).count() == 2 and quality_rules.keep_good(docs.drop("lang")).count() == 3
+
+
 def test_repeated_lines_count_by_their_length(spark):
     prose = " ".join(f"the {a}{b} of it" for a in "abcdef" for b in "uvwxyz")
     lines = "\n".join(f"the {a} of it" for a in "abcdefghij")
@@ -191,6 +211,18 @@ def test_raked_weights_meet_all_targets(spark):
     assert mixing.sample_documents(docs, {"source": 0.5}).count() == 3 and mixing.mix(docs.limit(0), {}).count() == 0
 
 
+def test_raking_takes_the_same_time_in_every_cycle(spark, monkeypatch):
+    # cells whose targets can hardly be met: weights go on moving for dozens of cycles
+    cells = [(f"s{i}", f"l{j}", 1 + 999_999 * (i == j)) for i in range(6) for j in range(6)]
+    targets = {"source": [0.4, 0.3, 0.1, 0.1, 0.05, 0.05], "lang": [0.05, 0.05, 0.1, 0.1, 0.3, 0.4]}
+    shares = {d: spark.createDataFrame([(f"{d[0]}{k}", x) for k, x in enumerate(v)], f"{d} string, share double") for d, v in targets.items()}
+    times, write = [], runtime.StepLog.write
+    monkeypatch.setattr(runtime.StepLog, "write", lambda *a: times.append(time.monotonic()) or write(*a))
+    mixing.rake(spark.createDataFrame(cells, "source string, lang string, tokens long"), shares, tolerance=0.0, most_cycles=30)
+    spent = np.diff(times)
+    assert len(times) == 30 and np.median(spent[-8:]) < 2 * np.median(spent[2:10])
+
+
 def test_a_rare_source_does_not_shrink_the_sample(spark):
     docs = documents(spark, [f"{PROSE} {k}" * 20 for k in range(300)]).withColumn("source", F.when(F.col("doc_id") < 200, "a").otherwise("b"))
     rare = docs.limit(1).selectExpr("-1L AS doc_id", "text", "'xx' AS lang", "'rare' AS source", "n_words", "_score")
