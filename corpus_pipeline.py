@@ -8,6 +8,7 @@ with their columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from edgeframe import runtime
 from edgeframe.llm import mixing, packing, quality_classifier, quality_rules, queries, simhash
@@ -20,8 +21,9 @@ def apply_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def apply_classifier(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose quality score is low."""
-    scored = quality_classifier.score_documents(docs, queries.quality_model(spark, tables_dir), "_score")
-    return scored.where(f"_score >= {queries.GOOD}").drop("_score")
+    whole = docs.select(F.struct("*").alias("doc"), "text")  # so that no column of the documents gives way to the score
+    scored = quality_classifier.score_documents(whole, queries.quality_model(spark, tables_dir))
+    return scored.where(f"score >= {queries.GOOD}").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
