@@ -84,7 +84,7 @@ def test_read_undirected_edges(spark, scratch):
 def test_lines_are_numbered_across_splits_and_line_ends(spark, scratch):
     # made-up files: every line names its number, and all three line ends occur
     os.makedirs(f"{scratch}/n")
-    ends = ["\n", "\r\n", "\r"]
+    ends = ["\r", "\r\n", "\n"]
     for name, size in (("large", 4000), ("small", 3), ("empty", 0), ("open end", 5)):
         text = "".join(("" if k % 7 == 0 else f"{name} {k}") + ends[k % 3] for k in range(1, size + 1))
         with open(f"{scratch}/n/{name}.txt", "w", newline="") as file:
