@@ -9,27 +9,16 @@ themselves are never compared or shuffled.
 
 from __future__ import annotations
 
+from functools import reduce
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edgeframe.llm.columns import computed_once
 
-#: Texts and notices by SPDX identifier, as published.
-LICENSES: tuple[tuple[str, str], ...] = (
-    (
-        "MIT",
-        """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
-
-The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
-
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.""",
-    ),
-    (
-        "ISC",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
-
-THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.""",
-    ),
+#: One-line notices by SPDX identifier. Full texts stand in ``licenses``, in files named by their identifiers.
+NOTICES: tuple[tuple[str, str], ...] = (
     ("MIT", "Licensed under the MIT License."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("GPL-2.0-only", "Licensed under the GNU General Public License, version 2."),
@@ -61,18 +50,33 @@ SPELLINGS: tuple[tuple[str, str, str], ...] = (
     ),
     ("creative commons attribution", r"\bcreative commons attribution\b", "cc by"),
     ("license v", r"\blicense (?:version |v)([0-9])", "license $1"),
+    ("https", r"\bhttps\b", "http"),
+)
+#: Lines that name a holder: with a year, a sign, a blank to fill in, or a capitalised name after "Copyright".
+COPYRIGHT_LINE = (
+    r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:(?i:copyright|c\))|©)[^\n]*\b(?:19|20)[0-9]{2}\b[^\n]*"
+    r"|(?i:copyright)[ :]*(?:(?i:\(c\))|[©\[{<])[^\n]*|©[^\n]*|Copyright (?:by )?\p{Lu}[^\n]*)$"
+    r"|^\W*(?i:all rights reserved)\W*$"
 )
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\p{N}\n©]*(?:copyright|©|c\))[^\n]*\b(?:19|20)[0-9]{2}\b[^\n]*$|^\W*all rights reserved\W*$"
+COPYRIGHT_SIGNS = ("opyright", "OPYRIGHT", "©", "c)", "C)", "ights reserved", "RIGHTS RESERVED")  # such lines hold one of these
+#: A line with the name of a licence whose text doesn't begin with its name.
+TITLE_LINE = r"(?m)^ ?(?:the )?(?:mit|isc|expat|(?:new |modified |revised |simplified )?bsd(?: [23] clause)?(?: new or revised| simplified)?) license(?: mit| isc)? ?$"
+
+
+def _replaced(form: str, needed: tuple[str, ...], pattern: str, by: str) -> Column:
+    """Replace ``pattern`` where the text holds one of ``needed``; the look for these spares most texts the pattern."""
+    held = reduce(lambda a, b: a | b, [F.contains(F.col(form), F.lit(n)) for n in needed])
+    return F.when(held, F.regexp_replace(form, pattern, by)).otherwise(F.col(form))
 
 
 def with_canonical(texts: DataFrame, text: str = "text", form: str = "form") -> DataFrame:
     """Add the canonical form of a text; line breaks stay, so that lines can be looked up on their own."""
-    texts = texts.withColumn(form, F.lower(text))
-    marks = [F.contains(F.col(form), F.lit(m)) for m in ("copyright", "©", "c)", "all rights reserved")]
-    texts = texts.withColumn(form, F.when(marks[0] | marks[1] | marks[2] | marks[3], F.regexp_replace(form, COPYRIGHT_LINE, "")).otherwise(F.col(form)))
+    texts = texts.withColumn(form, F.col(text))
+    texts = texts.withColumn(form, F.lower(_replaced(form, COPYRIGHT_SIGNS, COPYRIGHT_LINE, "")))
     texts = texts.withColumn(form, F.regexp_replace(form, r"[^\p{L}\p{N}\n]+", " "))
     for needed, pattern, spelling in SPELLINGS:
-        texts = texts.withColumn(form, F.when(F.contains(F.col(form), F.lit(needed)), F.regexp_replace(form, pattern, spelling)).otherwise(F.col(form)))
+        texts = texts.withColumn(form, _replaced(form, (needed,), pattern, spelling))
+    texts = texts.withColumn(form, _replaced(form, (" license",), TITLE_LINE, ""))
     return texts.withColumn(form, computed_once(F.col(form)))
 
 
@@ -85,8 +89,15 @@ def one_line(form: Column) -> Column:
     return F.regexp_replace(form, r" *\n[ \n]*", " ")
 
 
-def known_digests(spark: SparkSession, licenses: tuple[tuple[str, str], ...] = LICENSES) -> DataFrame:
-    """``digest`` and ``license`` of the known texts, built without leaving the JVM."""
+def full_texts() -> list[tuple[str, str]]:
+    """The published texts that come with this package, by SPDX identifier."""
+    files = (resources.files("edgeframe.llm") / "licenses").iterdir()
+    return sorted((f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in files if f.name.endswith(".txt"))
+
+
+def known_digests(spark: SparkSession, licenses: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``digest`` and ``license`` of the known texts and notices, built without leaving the JVM."""
+    licenses = [*full_texts(), *NOTICES] if licenses is None else licenses
     rows = F.inline(F.array(*[F.struct(F.lit(name).alias("license"), F.lit(text).alias("text")) for name, text in licenses]))
     return with_canonical(spark.range(1).select(rows)).select(digest(one_line(F.col("form"))).alias("digest"), "license").distinct()
 

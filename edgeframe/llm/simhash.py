@@ -72,13 +72,17 @@ def bands(max_bits: int) -> list[tuple[int, int]]:
     return [(a, b - a) for a, b in zip(edges[:-1], edges[1:])]
 
 
+MOST_LINKS = 1 << 20  # links that may wait before they are thinned out to a forest
+
+
 def trie_links(cell: np.ndarray, value: np.ndarray, first: int, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs of values of the same cell that differ in at most ``max_bits`` bits.
+    """Index pairs that connect all values of a cell that differ in at most ``max_bits`` bits.
 
     Both arrays are sorted by cell and value. ``first`` is how many top bits a
     cell's values share. A trie node is a range of the sorted values; a frontier
     of node pairs moves down one bit at a time. Large frontiers are worked off
-    in parts, so memory stays bounded.
+    in parts, and links beyond ``MOST_LINKS`` keep only a spanning forest, so
+    memory stays bounded in a dense group too, where nearly all pairs are linked.
     """
     limit = np.zeros(BITS, np.int64)
     for n, (start, width) in enumerate(bands(max_bits)):
@@ -88,7 +92,7 @@ def trie_links(cell: np.ndarray, value: np.ndarray, first: int, max_bits: int) -
     keep = hi - lo > 1
     stack = [(first, np.stack([lo[keep], hi[keep], lo[keep], hi[keep], np.zeros(keep.sum(), np.int64)]))]
     zeros: dict[int, np.ndarray] = {}
-    found = []
+    found, held = [], 0
     while stack:
         depth, pairs = stack.pop()
         if pairs.shape[1] > 1 << 20:
@@ -99,6 +103,10 @@ def trie_links(cell: np.ndarray, value: np.ndarray, first: int, max_bits: int) -
         a, b = pairs[0][single], pairs[2][single]
         near = (a != b) & (np.bitwise_count(value[a] ^ value[b]) <= max_bits)
         found.append(np.stack([a[near], b[near]]))
+        held += found[-1].shape[1]
+        if held > MOST_LINKS:
+            found = [np.array(forest(*np.concatenate(found, axis=1)), np.int64).reshape(-1, 2).T]
+            held = 0
         pairs = pairs[:, ~single]
         if depth == BITS or not pairs.shape[1]:
             continue

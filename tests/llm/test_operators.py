@@ -1,7 +1,9 @@
 """Each operator on small rows that the tests build, against a brute-force version or an exact round trip."""
 
 import hashlib
+import itertools
 import os
+import re
 import time
 import zlib
 
@@ -102,6 +104,15 @@ def test_trie_join_finds_the_groups_of_all_pairs(spark):
         assert [found.get(i, i) for i in range(len(values))] == root
 
 
+def test_dense_groups_keep_few_links(monkeypatch):
+    bits = np.array(list(itertools.combinations(range(12), 2)))
+    values = np.unique(np.concatenate([[0], (np.uint64(1) << bits.astype(np.uint64)).sum(1)]).astype(np.uint64))  # all within four bits
+    whole = simhash.trie_links(np.zeros(len(values), np.int64), values, 0, 4)
+    monkeypatch.setattr(simhash, "MOST_LINKS", 100)
+    thin = simhash.trie_links(np.zeros(len(values), np.int64), values, 0, 4)
+    assert len(whole[0]) > 1000 > 300 > len(thin[0]) and len(simhash.forest(*thin)) == len(simhash.forest(*whole)) == len(values) - 1
+
+
 def test_near_duplicates_group_copies_and_blank_texts(spark):
     rows = {r.doc_id: r for r in simhash.near_duplicates(documents(spark, [PROSE, PROSE.upper(), None, " ", "other words here now"])).collect()}
     assert [rows[i].component_id for i in range(5)] == [0, 0, 2, 2, 4] and rows[2].fingerprint == "0" * 16
@@ -134,6 +145,26 @@ def test_top_k_equals_brute_force_with_ties_and_copies(spark):
     assert [tuple(r) for r in mtree.quantised(odd).collect()] == [(4, [128, -1])]
 
 
+def test_queries_skip_cells_that_cannot_hold_better_ones(spark, monkeypatch):
+    rng = np.random.default_rng(6)
+    centres = rng.integers(-900, 900, (12, 6))
+    vectors = np.concatenate([centres[rng.integers(0, 12, 1500)] + rng.integers(-20, 20, (1500, 6)), rng.integers(-5, 5, (20, 6))])
+    codes = spark.createDataFrame([*enumerate(vectors.tolist()), (5000, [1, 2]), (5001, [3, 4])], "vec_id long, code array<long>")
+    monkeypatch.setattr(mtree, "CELL_ROWS", 60)
+    monkeypatch.setattr(mtree, "BLOCK_ROWS", 90)
+    sent, routed = [], mtree.routed
+    monkeypatch.setattr(mtree, "routed", lambda *a, **b: sent.append(routed(*a, **b)) or sent[-1])
+    found = {}
+    for r in mtree.top_k(codes, codes.where("vec_id % 25 = 0"), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.score, r.vec_id))
+    queries = range(0, 1520, 25)
+    for q in queries:
+        best = sorted((-int(s), i) for i, s in enumerate(vectors @ vectors[q]) if i != q)[:5]
+        assert found[q] == [(-s, i) for s, i in best]
+    assert found[5000] == [(11, 5001)]
+    assert sent[0].count() == len(queries) + 1 and sum(s.count() for s in sent) < 10 * len(queries)  # of 26 cells
+
+
 def test_rules_and_parts_of_urls(spark):
     rules = {"net/": "block", "a.net/en/": "allow"}
     urls = [(1, "http://X.A.net/en/1?q#f"), (2, "https://a.net/e"), (3, "http://casino.example.org"), (4, None), (5, "no scheme"), (6, "http://news.example.org/today")]
@@ -148,6 +179,17 @@ def test_rules_and_parts_of_urls(spark):
     assert [r.verdict for r in judged] == ["allow", "block"]
 
 
+def test_hyphens_neither_block_nor_excuse_a_host(spark):
+    # made-up hosts; those that are judged have no part in the training but single words
+    bad = [f"{a}-{b}{k}.example.{t}" for a in ("free", "top", "my") for b in ("casino-", "poker-") for t in ("com", "org") for k in range(9)]
+    clean = [f"{a}{dash}{b}{k}.example.{t}" for a in ("my", "well", "blue") for b in ("shop", "lamp") for dash in ("-", "") for t in ("com", "org") for k in range(9)]
+    labelled = spark.createDataFrame([(f"http://{h}/a/{k % 7}", float(k < len(bad))) for k, h in enumerate(bad + clean)], "url string, label double")
+    hosts = {"casino.example.org": "block", "m.poker.example.com": "block", "my-blog.example.com": "allow", "well-known.example.org": "allow", "lamps.example.org": "allow"}
+    pages = spark.createDataFrame([(k, f"http://{h}/a/3") for k, h in enumerate(hosts)], "page_id long, url string")
+    judged = url_filter.judge_urls(pages, {}, url_filter.UrlFilter.fit(labelled)).collect()
+    assert {r.host: r.verdict for r in judged} == hosts
+
+
 def test_suffix_rates_count_all_urls_and_words_can_be_held_out(spark):
     urls = spark.range(400).selectExpr("concat('http://', if(id % 2 = 0, 'spam', 'calm'), '.site', id % 100, '.org/', id) AS url")
     labelled = url_filter.label_by_words(urls)
@@ -169,12 +211,28 @@ def test_chats_are_read_back_whatever_they_hold(spark):
 
 
 def test_licenses_match_in_any_dress(spark):
-    mit = license_scan.LICENSES[0][1]
+    mit = dict(license_scan.full_texts())["MIT"]
     texts = ["Copyright (c) 2019 Someone\n\n" + mit.upper().replace(",", " ,"), "Some text.\nReleased under the MIT Licence\nmore", "MIT", None, ""]
     found = license_scan.scan_licenses(documents(spark, texts), license_scan.known_digests(spark)).collect()
     assert sorted((r.doc_id, r.license, r.scope) for r in found) == [(0, "MIT", "text"), (1, "MIT", "line")]
 
 
+def test_whole_licence_files_are_found_with_titles_and_any_holder(spark):
+    # made-up holders; the texts are the published ones, also wrapped anew
+    titles = {"MIT": "The MIT License (MIT)", "ISC": "ISC License", "BSD-3-Clause": "BSD 3-Clause License", "BSD-2-Clause": "Simplified BSD License"}
+    holders = ["Copyright (c) 2020 A", "Copyright (C) Jane Doe and others", "Copyright Jane Doe", "© Jane Doe", "copyright 1999-2004, jane doe\nAll rights reserved."]
+    texts, want = [], []
+    for name, text in license_scan.full_texts():
+        body = re.sub(r"^.*<copyright holder>\n", "", text.removeprefix(f"{titles.get(name)}\n\n").removeprefix("BSD 2-Clause License\n\n"), flags=re.M)
+        for holder in holders:
+            texts.append(f"{titles[name]}\n\n{holder}\n\n{body}" if name in titles else text.replace("https://", "http://") + f"\n{holder}\n")
+            want.append(name)
+        texts.append("\n\n".join(" ".join(part.split()) for part in body.split("\n\n")) if name in titles else text)
+        want.append(name)
+    found = license_scan.scan_licenses(documents(spark, [*texts, "MIT License\nsome other text"]), license_scan.known_digests(spark)).where("scope = 'text'")
+    assert {r.doc_id: r.license for r in found.collect()} == dict(enumerate(want)) and len(set(want)) == 11
+
+
 def test_rules_keep_prose_and_reject_junk(spark):
     prose = " ".join(f"the {a}{b} of it" for a in "abcdef" for b in "uvwxyz")
     junk = [prose.replace(" of", " ###$$$"), "same eight words are written here again and again " * 9, PROSE, None, " \n "]
