@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators.skew import MAX_HOT_KEYS, PIECE_ROWS, add_salt, balanced_lookup_join, fan_out, find_hot_keys
-from edgeframe.runtime import checkpoint, checkpoint_keeping_layout, new_run_dir, own_run_dir, read_finished
+from edgeframe.runtime import checkpoint, new_run_dir, own_run_dir, read_finished, store_by_key
 
 _ONE_GROUP = "_grp"
 PARTITION_ROWS = 4_000_000  # most pairs a partition of the pair table should hold
@@ -204,16 +204,16 @@ def pagerank_run(
     )
     sizes = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
     hot_groups = find_hot_keys(sizes, groups, "n", piece_rows, max_hot_keys)
-    # The pair table is the big loop invariant. It is hash-partitioned and sorted
-    # by the propagate join key once and checkpointed, which keeps that layout,
-    # so every step shuffles only the per-vertex rank shares, not the edges.
+    # The pair table is the big loop invariant. It is written in buckets of the
+    # propagate join key once, so every step shuffles only the per-vertex rank
+    # shares, not the edges.
     # An ungrouped run's group column is a constant, which the optimizer would
     # fold out of the partitioning, so it is left out of the pair table.
     join_keys = ([] if ungrouped else groups) + ["src", "salt"]
     n_pairs = base.agg(F.sum("n_pairs")).first()[0] or 0
     n_parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-n_pairs // PARTITION_ROWS))
     salted_pairs = add_salt(pairs, hot_src, ["dst"], "salt").select(*join_keys, "dst", "w")
-    matrix = checkpoint_keeping_layout(salted_pairs.repartition(n_parts, *join_keys).sortWithinPartitions(*join_keys))
+    matrix = store_by_key(salted_pairs, join_keys, n_parts)
 
     progress = _group_tables(spark, run_dir)
     step = int(progress.agg(F.max("step")).first()[0]) if progress is not None else -1

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators import graph
 from edgeframe.operators import pagerank as pr
+from edgeframe.operators.pagerank_update import settle_ranks
 from edgeframe.plans import statement
 from edgeframe.plans.links import cleaned_links
 from edgeframe.runtime import new_run_dir, run_folder
@@ -144,6 +145,18 @@ def dangling_rank_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_pagerank_update(links: DataFrame, stored: DataFrame, out_dir: str, mode: str = "error") -> DataFrame:
+    """Write ``ranks`` under ``out_dir``: stationary ranks of ``links``, brought up to date from ``stored`` ones.
+
+    ``stored`` (``id, rank``) belongs to an earlier state of the graph. Each vertex
+    keeps its stored rank as ``old_rank``, null if it had none.
+    """
+    ranks = settle_ranks(links, stored)
+    table = ranks.join(stored.select("id", F.col("rank").alias("old_rank")), "id", "left")
+    table.write.mode(mode).parquet(f"{out_dir}/ranks")
+    return links.sparkSession.read.schema(table.schema).parquet(f"{out_dir}/ranks")
+
+
 def random_graph_baseline(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """PageRank concentration of the link graph against a random graph of the same size.
 

@@ -48,24 +48,20 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def checkpoint_keeping_layout(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint that keeps ``df``'s hash partitioning and sort order.
-
-    An adaptive plan reports its output partitioning only after it has run, so
-    a checkpoint taken under adaptive execution forgets it and every later
-    join re-shuffles the table. The checkpoint is therefore materialised with
-    adaptive execution off for this one action, and the setting is restored.
-    Later joins on the same keys then shuffle only their other side.
+def store_by_key(df: DataFrame, keys: list[str], parts: int) -> DataFrame:
+    """Write ``df`` once in ``parts`` buckets of its ``keys``, for joins on these keys in a loop.
+
+    Joins on all keys then shuffle only their other side. Spark keeps buckets only
+    for named tables, so the table gets a name while it is opened; dropping the
+    name leaves its files in the run folder.
     """
     spark = df.sparkSession
-    shared_dir(spark)
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key)
-    spark.conf.set(key, "false")
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        spark.conf.set(key, before)
+    name = f"edgeframe_{uuid.uuid4().hex}"
+    writer = df.repartition(parts, *keys).write.bucketBy(parts, *keys).sortBy(*keys)
+    writer.option("path", new_run_dir(spark, "buckets")).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 class StepLog:

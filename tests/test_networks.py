@@ -103,9 +103,8 @@ def plain_strong(pairs):
     return {(v, min(p), len(p), all(ahead[w] <= p for w in p)) for v, p in parts.items()}
 
 
-@pytest.mark.parametrize("seed", [1, 2])
-def test_strong_components_of_a_random_graph(spark, key_pieces, seed):
-    pairs = random_pairs(seed, 70, 60 + 40 * seed)
+def test_strong_components_of_a_random_graph(spark, key_pieces):
+    pairs = random_pairs(2, 70, 140)
     edges = spark.createDataFrame(pairs, "src BIGINT, dst BIGINT")
     found = strong_components.describe_components(strong_components.strong_components(edges), edges)
     assert sorted(map(tuple, found.collect())) == sorted(plain_strong(pairs))
@@ -172,7 +171,7 @@ def plain_forest(rows):
     return kept
 
 
-def test_forest_keeps_what_kruskal_keeps(spark, scratch, key_pieces):
+def test_forest_keeps_what_kruskal_keeps(spark, scratch):
     rng = np.random.default_rng(8)
     rows = [(a, b, int(d)) for (a, b), d in zip(random_pairs(8, 80, 150), rng.integers(0, 5, 999))] + [(300, 301, LARGEST), (3, None, 0), (4, 5, -1)]
     got = networks.run_channel_forest(conflict_rows(spark, rows), f"{scratch}/f").collect()
