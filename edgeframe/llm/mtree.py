@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from edgeframe import runtime
 
-BLOCK_ROWS, SLICE_ROWS, PAGE, FANOUT = 8192, 16384, 128, 8
-CELL_ROWS, MOST_PIVOTS = 2048, 512  # pivots are as many as cells of that size would need, up to a fixed number
+BLOCK_ROWS, SLICE_ROWS, PAGE, FANOUT = 8192, 16384, 512, 8
+CELL_ROWS, MOST_PIVOTS = 8192, 512  # pivots are as many as cells of that size would need, up to a fixed number
 
 
 class MTree:
@@ -70,15 +70,15 @@ class MTree:
         self.nodes[at] = (children, routing[kept], self._distance(routing[kept], parent), radius)
         return at
 
-    def search(self, query: np.ndarray, own: int | None, k: int) -> list[tuple[int, int]]:
-        """The ``k`` best (score, id) without the id ``own``; ties go to smaller ids."""
+    def search(self, query: np.ndarray, own: int | None, k: int, least: float = -np.inf) -> list[tuple[int, int]]:
+        """The ``k`` best (score, id) without the id ``own``; ties go to smaller ids. Scores below ``least`` aren't looked for."""
         if not len(self.ids):
             return []
         query = query.astype(np.float64)
         length = float(query @ query) + self.longest
         slack = 1e-7 * (1 + np.sqrt(length))  # distances are rounded; equal ones must not be cut off
         best: list[tuple[int, int]] = []  # heap of (score, -id), worst first
-        reach = np.inf
+        reach = farthest = np.sqrt(max(length - 2 * least, 0))
 
         def distances(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             scores = self.vectors[rows] @ query
@@ -110,7 +110,7 @@ class MTree:
                 elif (int(score), -i) > best[0]:
                     heapq.heapreplace(best, (int(score), -i))
             if len(best) == k:
-                reach = np.sqrt(max(length - 2 * best[0][0], 0))
+                reach = min(farthest, np.sqrt(max(length - 2 * best[0][0], 0)))
         return [(score, -i) for score, i in sorted(best, reverse=True)]
 
 
@@ -185,9 +185,9 @@ def routed(queries: DataFrame, cells: Cells, rest: bool) -> DataFrame:
                     rows += [row] * len(wanted)
                     chosen += wanted.tolist()
             some = batch.take(pa.array(rows, pa.int64()))
-            yield pa.record_batch([some["vec_id"], some["code"], pa.array(chosen, pa.int64())], ["vec_id", "code", "cell"])
+            yield pa.record_batch([*some.columns, pa.array(chosen, pa.int64())], ["vec_id", "code", "least", "cell"])
 
-    return queries.select("vec_id", "code", "least").mapInArrow(route, "vec_id long, code array<long>, cell long")
+    return queries.select("vec_id", "code", "least").mapInArrow(route, "vec_id long, code array<long>, least double, cell long")
 
 
 def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
@@ -230,8 +230,9 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         if trees.num_rows and asked.num_rows:
             tree = MTree.__new__(MTree)
             tree.__dict__.update(pickle.loads(trees["tree"][0].as_py()))
-            for own, query in zip(asked["vec_id"].to_pylist(), _matrix(asked["code"], asked.num_rows)):
-                found += [(own, i, score) for score, i in tree.search(query, own, k)]
+            least = asked["least"].fill_null(-np.inf).to_pylist()
+            for own, query, bound in zip(asked["vec_id"].to_pylist(), _matrix(asked["code"], asked.num_rows), least):
+                found += [(own, i, score) for score, i in tree.search(query, own, k, bound)]
         return pa.table({name: pa.array([x[c] for x in found], pa.int64()) for c, name in enumerate(("query_id", "vec_id", "score"))})
 
     def searched(asked: DataFrame) -> DataFrame:
@@ -240,7 +241,7 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         sent = asked.groupBy("cell").agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
         per_cell = runtime.checkpoint(sent.join(pieces, "cell"))  # no more rows than cells
         asked = asked.join(F.broadcast(per_cell), "cell").withColumn("slice", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("long"))
-        asked = asked.select("vec_id", "code", "size", "cell", "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
+        asked = asked.select("vec_id", "code", "least", "size", "cell", "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
         many = trees.join(F.broadcast(per_cell.select("cell", "slices")), "cell")
         many = many.withColumn("slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))).drop("slices")
         keys = ("size", "cell", "piece", "slice")
