@@ -6,10 +6,9 @@ import math
 from collections import defaultdict
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from edgeframe.operators import density, mis, relaxation, skew, strong_components
+from edgeframe.operators import density, mis, relaxation, strong_components
 from edgeframe.operators.components import connected_components, label_components
 from edgeframe.plans import networks
 from edgeframe.tables import read_table
@@ -17,17 +16,6 @@ from edgeframe.tables import read_table
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
 
 
-@pytest.fixture(params=["whole keys", "split keys"])
-def key_pieces(request, monkeypatch):
-    """Run once as is, and once with every key of more than five rows split into pieces."""
-    if request.param == "split keys":
-        defaults = skew.find_hot_keys.__defaults__
-        monkeypatch.setattr(skew.find_hot_keys, "__defaults__", (defaults[0], 5, 10_000))
-        for function in (skew.hot_keys_of, skew.balanced_lookup_join):
-            monkeypatch.setattr(function, "__defaults__", tuple(5 if x == skew.PIECE_ROWS else x for x in function.__defaults__))
-    return request.param
-
-
 def random_pairs(seed, vertices=60, edges=110, hub=25):
     rng = np.random.default_rng(seed)
     pairs = [(int(a), int(b)) for a, b in rng.integers(-5, vertices, (edges, 2))]
