@@ -1,9 +1,10 @@
 """Report proposals whose accept timer runs out before a majority has accepted them.
 
-The clock is the arrival time of vote rows. Every proposal keeps its voters and an
-event-time timer in the state store, so it is reported when the clock passes the
-timer's end, even if no vote for it ever arrives again. When no rows arrive at
-all, :func:`advance_clock` moves the clock.
+The clock is the arrival time of vote rows. The state store keeps every proposal's
+voters and timer, many proposals to an entry, with an event-time timer for the next
+end among them. So a proposal is reported when the clock passes its timer's end,
+even if no vote for it ever arrives again. When no rows arrive at all,
+:func:`advance_clock` moves the clock.
 """
 
 from __future__ import annotations
@@ -19,40 +20,54 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from edgeframe.operators.agreement import cluster_sizes, usable_votes
 from edgeframe.runtime import read_parquet_or_none, ship_with_tasks
+from edgeframe.streaming.buckets import state_bucket
 from edgeframe.streaming.sinks import run_available
 
 PROPOSAL = ["instance", "ballot", "proposer", "value"]
 LAST_MOMENT = 253_402_300_799_999_999  # the end of the year 9999, in microseconds
 #: Start of the year 2262. The clock, whose column passes through pandas, ends there: it reaches all later moments at once.
 CLOCK_END = 9_214_646_400_000_000
+CLOCK_BUCKET = -1
 _EXPIRED = "instance BIGINT, ballot BIGINT, proposer BIGINT, value BIGINT, expired_us BIGINT, n_votes BIGINT, quorum BIGINT"
 
 
-def _follow_proposal(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new votes into a proposal's state; emit its row once it has expired.
+def _follow_proposals(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold new votes into the state of a bucket of proposals; emit the rows of those that have expired.
 
-    State: each voter's earliest arrival (at most one entry per node of the
-    cluster), quorum and timer; ``None`` for voters once the proposal is settled,
-    so that later votes change nothing.
+    State: per proposal its voters' earliest arrivals (at most one entry per node
+    of the cluster), quorum and timer; no voters once the proposal is settled, so
+    that later votes change nothing. The bucket wakes up when its next timer ends.
     """
-    arrivals, quorum, timer = json.loads(state.get[0]) if state.exists else ({}, 0, 0)
+    known = {tuple(entry[:4]): entry[4:] for entry in json.loads(state.get[0])} if state.exists else {}
     for rows in batches:
-        rows = rows[rows["voter"].notna()]  # ticks of the clock have no voter
-        for voter, at, quorum, timer in zip(rows["voter"], rows["arrived_us"], rows["quorum"], rows["timer_us"]):
-            if arrivals is not None:
-                arrivals[str(int(voter))] = min(int(at), arrivals.get(str(int(voter)), int(at)))
-    if not arrivals:
+        if key[0] == CLOCK_BUCKET:
+            continue
+        columns = [rows[c].tolist() for c in (*PROPOSAL, "voter", "arrived_us", "quorum", "timer_us")]
+        for *proposal, voter, at, quorum, timer in zip(*columns):
+            entry = known.setdefault(tuple(proposal), [{}, quorum, timer])
+            if entry[0] is not None:
+                entry[0][str(voter)] = min(at, entry[0].get(str(voter), at))
+    if not known:
         return
-    end = min(arrivals.values()) + int(timer)
-    n_votes = sum(at <= end for at in arrivals.values())
-    end_ms = -(-min(end, CLOCK_END) // 1000)
-    over = state.hasTimedOut or end_ms <= state.getCurrentWatermarkMs()
-    settled = over or n_votes >= quorum or end > LAST_MOMENT
-    state.update((json.dumps([None if settled else arrivals, int(quorum), int(timer)]),))
-    if not settled:
-        state.setTimeoutTimestamp(end_ms)
-    elif over and n_votes < quorum and end <= LAST_MOMENT:
-        yield pd.DataFrame([[*key, end, n_votes, int(quorum)]], columns=[c.split()[0] for c in _EXPIRED.split(", ")])
+    clock, next_end, expired = state.getCurrentWatermarkMs(), None, []
+    for proposal, entry in known.items():
+        arrivals, quorum, timer = entry
+        if arrivals is None:
+            continue
+        end = min(arrivals.values()) + timer
+        n_votes = sum(at <= end for at in arrivals.values())
+        end_ms = -(-min(end, CLOCK_END) // 1000)
+        if n_votes >= quorum or end > LAST_MOMENT or end_ms <= clock:
+            entry[0] = None
+            if n_votes < quorum and end <= LAST_MOMENT:
+                expired.append([*proposal, end, n_votes, quorum])
+        else:
+            next_end = end_ms if next_end is None else min(next_end, end_ms)
+    state.update((json.dumps([[*proposal, *entry] for proposal, entry in known.items()]),))
+    if next_end is not None:
+        state.setTimeoutTimestamp(next_end)
+    if expired:
+        yield pd.DataFrame(expired, columns=[c.split()[0] for c in _EXPIRED.split(", ")])
 
 
 def advance_clock(spark: SparkSession, out_dir: str, to_us: int) -> None:
@@ -86,8 +101,9 @@ def expired_proposals(accepts: DataFrame, cluster_nodes: DataFrame, out_dir: str
     votes = votes.select(*PROPOSAL, "voter", "received_at", "quorum", "timer_us")
     clocked = votes.unionByName(ticks, allowMissingColumns=True).withWatermark("received_at", out_of_order)
     clocked = clocked.withColumn("arrived_us", F.unix_micros("received_at"))
-    expired = clocked.groupBy(*PROPOSAL).applyInPandasWithState(
-        _follow_proposal, _EXPIRED, "state STRING", "append", GroupStateTimeout.EventTimeTimeout
+    bucket = F.when(F.col("voter").isNull(), CLOCK_BUCKET).otherwise(state_bucket(*PROPOSAL))  # ticks of the clock have no voter
+    expired = clocked.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _follow_proposals, _EXPIRED, "state STRING", "append", GroupStateTimeout.EventTimeTimeout
     )
     rows = expired.select(*PROPOSAL, F.timestamp_micros("expired_us").alias("expired_at"), "n_votes", "quorum")
     writer = rows.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from edgeframe.streaming import expiry
+from edgeframe.streaming import buckets, expiry
 from edgeframe.tables import SCHEMAS
 
 START = dt.datetime(2026, 5, 1, 12, 0, 0)
@@ -32,3 +32,17 @@ def test_each_expiry_is_reported_once_when_its_timer_ends(spark, scratch):
     for _ in range(2):
         found = expiry.expired_proposals(stream, nodes, f"{scratch}/out", f"{scratch}/checkpoint")
         assert sorted((r.ballot, r.n_votes, r.quorum) for r in found.collect()) == [(1, 1, 2), (3, 1, 2), (4, 1, 2)]
+
+
+def test_many_proposals_share_entries_of_the_state(spark, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "STATE_BUCKETS", 3)
+    nodes = spark.createDataFrame([(1, n, 0.0, 1.0, 10.0) for n in (1, 2, 3)], SCHEMAS["cluster_nodes"])
+    # made-up votes: even ballots get a second vote in time, values are too large for a double
+    votes = [vote(v, b + 2 * v, ballot=b, value=2**60 + b) for b in range(60) for v in (1, 2) if v == 1 or b % 2 == 0]
+    spark.createDataFrame(votes, SCHEMAS["accepts"]).write.parquet(f"{scratch}/accepts")
+    stream = spark.readStream.schema(SCHEMAS["accepts"]).parquet(f"{scratch}/accepts")
+    expiry.expired_proposals(stream, nodes, f"{scratch}/out", f"{scratch}/checkpoint")
+    expiry.advance_clock(spark, f"{scratch}/out", expiry.LAST_MOMENT)
+    found = expiry.expired_proposals(stream, nodes, f"{scratch}/out", f"{scratch}/checkpoint")
+    assert sorted((r.ballot, r.value) for r in found.collect()) == [(b, 2**60 + b) for b in range(1, 60, 2)]
+    assert spark.read.format("statestore").load(f"{scratch}/checkpoint").count() <= 3
