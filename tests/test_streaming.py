@@ -10,7 +10,7 @@ from edgeframe.operators import agreement as ag
 from edgeframe.operators import graph
 from edgeframe.sources.edge_text import parse_link_lines
 from edgeframe.sources.links import valid_links
-from edgeframe.streaming import jobs
+from edgeframe.streaming import buckets, jobs
 from edgeframe.tables import read_table, stream_table
 
 
@@ -66,6 +66,15 @@ def test_quorum_decisions_survive_restart(spark, odd_dir, scratch):
     assert rows(result) == rows(want)
 
 
+def test_many_instances_share_entries_of_the_state(spark, odd_dir, scratch, monkeypatch):
+    monkeypatch.setattr(buckets, "STATE_BUCKETS", 3)
+    nodes = read_table(spark, odd_dir, "cluster_nodes")
+    for stream in staged(spark, scratch, odd_dir, "accepts", 2):
+        result = jobs.running_quorum_decisions(stream, nodes, f"{scratch}/out", f"{scratch}/ck")
+    assert rows(result) == rows(ag.consensus_decisions(read_table(spark, odd_dir, "accepts"), nodes))
+    assert spark.read.format("statestore").load(f"{scratch}/ck").count() <= 3
+
+
 def test_latest_values_and_ring_leaders(spark, odd_dir, scratch):
     for stream in staged(spark, scratch, odd_dir, "accepts", 3):
         latest = jobs.running_latest_values(stream, f"{scratch}/o1", f"{scratch}/c1")
