@@ -79,3 +79,14 @@ def test_walk_estimate_is_close_to_exact(spark):
     est = {r["id"]: r["rank"] for r in walk_pagerank(df, walks_per_vertex=5000, piece_rows=2, max_hot_keys=100).collect()}
     assert est.keys() == exact.keys()
     assert sum(abs(est[v] - exact[v]) for v in exact) < 0.03
+
+
+def test_walks_on_one_vertex_are_one_row(spark, scratch):
+    from edgeframe.operators.walks import walk_pagerank
+    from edgeframe.runtime import StepLog
+
+    ring = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 1.0)], "src BIGINT, dst BIGINT, weight DOUBLE")
+    ranks = walk_pagerank(ring, alpha=0.9, walks_per_vertex=1000, run_dir=scratch)
+    assert all(abs(r["rank"] - 1 / 3) < 0.01 for r in ranks.collect())
+    first = StepLog(spark, scratch).read("walks", 1)
+    assert first.count() == 3 and all(r["walks"] in (99, 100, 101) for r in first.collect())
