@@ -119,3 +119,9 @@ def test_ranks_round_trip_exactly(spark, scratch, fmt):
     ranks = spark.createDataFrame([(0, 0.1), (-5, 1 / 3), (2**62, 1e-17), (7, 0.2915516019123456)], "id BIGINT, rank DOUBLE")
     et.write_ranks(ranks, f"{scratch}/r", fmt=fmt)
     assert sorted(tuple(r) for r in et.read_ranks(spark, f"{scratch}/r", fmt=fmt).collect()) == sorted(tuple(r) for r in ranks.collect())
+
+
+def test_lines_are_split_once_whatever_is_asked_of_their_fields(spark, scratch):
+    et.write_edges(spark.createDataFrame([(1, 2, 0.5)], "src BIGINT, dst BIGINT, weight DOUBLE"), f"{scratch}/edges")
+    plan = et.read_edges(spark, f"{scratch}/edges")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
