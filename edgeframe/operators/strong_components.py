@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from edgeframe.operators.graph import vertices
 from edgeframe.operators.relaxation import relax
-from edgeframe.operators.skew import balanced_lookup_join, find_hot_keys
+from edgeframe.operators.skew import balanced_lookup_join, find_hot_keys, hot_keys_of
 from edgeframe.runtime import StepLog, new_run_dir
 
 TRIMS = 3  # layers of edge vertices taken off before each search
@@ -22,9 +22,10 @@ TRIMS = 3  # layers of edge vertices taken off before each search
 
 def _both_ends(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataFrame:
     """Look up ``labels`` (``id`` and perhaps ``value``) at both ends of every edge; values come as ``src_value`` and ``dst_value``."""
+    hot = {end: hot_keys_of(edges, [end]) for end in ("src", "dst")}  # counted before the joins, so that none runs twice
     for end, other in (("src", "dst"), ("dst", "src")):
         one = labels.withColumnsRenamed({"id": end, "value": f"{end}_value"})
-        edges = balanced_lookup_join(edges, one, [end], how, spread=[other])
+        edges = balanced_lookup_join(edges, one, [end], how, spread=[other], hot=hot[end])
     return edges
 
 

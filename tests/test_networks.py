@@ -8,8 +8,9 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
-from edgeframe.operators import density, mis, relaxation, strong_components
+from edgeframe.operators import density, mis, relaxation, skew, strong_components
 from edgeframe.operators.components import connected_components, label_components
+from edgeframe.operators.spanning_forest import minimum_spanning_forest
 from edgeframe.plans import networks
 from edgeframe.tables import read_table
 
@@ -231,3 +232,11 @@ def test_jobs_on_landed_tables(spark, sf0001):
     assert {r.id: (r.degree, r.n_triangles) for r in got} == {v: x[:2] for v, x in near.items()}
     assert all(math.isclose(r.clustering, near[r.id][2]) for r in got)
     assert {tuple(r) for r in networks.link_strong_components(spark, sf0001).collect()} == plain_strong(links)
+
+
+def test_forest_counts_busy_ends_before_it_joins(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(skew, "find_hot_keys", lambda counts, *args, find=skew.find_hot_keys, **named: counted.append(counts) or find(counts, *args, **named))
+    edges = spark.createDataFrame([(1, 2, 5), (2, 3, 1), (1, 3, 2)], "u BIGINT, v BIGINT, cost BIGINT")
+    assert {tuple(r) for r in minimum_spanning_forest(edges).collect()} == {(2, 3, 1), (1, 3, 2)}
+    assert counted and not any("Join" in c._jdf.queryExecution().optimizedPlan().toString() for c in counted)
