@@ -6,6 +6,7 @@ import math
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from edgeframe.operators import density, mis, relaxation, skew, strong_components
@@ -240,3 +241,25 @@ def test_forest_counts_busy_ends_before_it_joins(spark, monkeypatch):
     edges = spark.createDataFrame([(1, 2, 5), (2, 3, 1), (1, 3, 2)], "u BIGINT, v BIGINT, cost BIGINT")
     assert {tuple(r) for r in minimum_spanning_forest(edges).collect()} == {(2, 3, 1), (1, 3, 2)}
     assert counted and not any("Join" in c._jdf.queryExecution().optimizedPlan().toString() for c in counted)
+
+
+@pytest.fixture()
+def rows_written(monkeypatch):
+    """Counts the rows of every table that the density operators write."""
+    counts = []
+
+    class CountingLog(density.StepLog):
+        def write(self, df, name, step=0):
+            table = super().write(df, name, step)
+            counts.append(table.count())
+            return table
+
+    monkeypatch.setattr(density, "StepLog", CountingLog)
+    return counts
+
+
+def test_triangles_store_each_edge_once(spark, rows_written):
+    n = 12
+    full = spark.createDataFrame([(a, b) for a in range(n) for b in range(n) if a != b], "src BIGINT, dst BIGINT")
+    assert {tuple(r) for r in density.triangle_counts(full).collect()} == {(a, n - 1, (n - 1) * (n - 2) // 2) for a in range(n)}
+    assert sum(rows_written) < n * (n - 1)
