@@ -263,3 +263,10 @@ def test_triangles_store_each_edge_once(spark, rows_written):
     full = spark.createDataFrame([(a, b) for a in range(n) for b in range(n) if a != b], "src BIGINT, dst BIGINT")
     assert {tuple(r) for r in density.triangle_counts(full).collect()} == {(a, n - 1, (n - 1) * (n - 2) // 2) for a in range(n)}
     assert sum(rows_written) < n * (n - 1)
+
+
+def test_core_steps_touch_only_vertices_whose_neighbours_fell(spark, rows_written):
+    n = 16  # bounds fall from both ends of a chain inwards, two vertices a step
+    chain = spark.createDataFrame([(a, b) for a in range(n) for b in (a - 1, a + 1) if 0 <= b < n], "src BIGINT, dst BIGINT")
+    assert {r["core"] for r in density.core_numbers(chain).collect()} == {1}
+    assert sum(rows_written) < 7 * n
