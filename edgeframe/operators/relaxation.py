@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edgeframe.operators.skew import HotKeys, add_salt, fan_out, hot_keys_of
-from edgeframe.runtime import StepLog, new_run_dir
+from edgeframe.operators.skew import PARTITION_ROWS, add_salt, fan_out, find_hot_keys
+from edgeframe.runtime import StepLog, new_run_dir, store_by_key
 
 
 def relax(edges: DataFrame, start: DataFrame, sent: Column | None = None, run_dir: str | None = None) -> DataFrame:
@@ -27,11 +27,12 @@ def relax(edges: DataFrame, start: DataFrame, sent: Column | None = None, run_di
     """
     spark = edges.sparkSession
     log = StepLog(spark, run_dir or new_run_dir(spark, "relax"))
-    if log.last("edges") is None:
-        hot = hot_keys_of(edges, ["src"])
-        log.write(hot.table, "hot")
-        log.write(add_salt(edges, hot, ["dst"]), "edges")
-    edges, hot = log.read("edges"), HotKeys(log.read("hot"), ["src"], 0)
+    if log.last("counts") is None:
+        log.write(edges.groupBy("src").count(), "counts")
+    counts = log.read("counts")
+    hot = find_hot_keys(counts, ["src"])
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-(counts.agg(F.sum("count")).first()[0] or 0) // PARTITION_ROWS))
+    edges = store_by_key(add_salt(edges, hot, ["dst"]), ["src", "salt"], parts)  # so that steps shuffle only what is sent
     sent = F.col("value") if sent is None else sent
     step = log.last("better")
     if step is None:

@@ -1,8 +1,10 @@
 """Strongly connected components: groups of vertices that can all reach one another along directed edges.
 
-Every vertex learns the smallest id that leads to it. Vertices with the same
-such id are candidates for one component, which holds exactly those that also
-lead back to it. All candidates are settled side by side; their vertices leave
+Most graphs have one large component. It is found first, as all that a well-linked
+vertex reaches and is reached from, which sends every edge once in each direction.
+In what is left every vertex learns the smallest id that leads to it. Vertices with
+the same such id are candidates for one component, which holds exactly those that
+also lead back to it. All candidates are settled side by side; their vertices leave
 the graph, and the search goes on with the rest. Vertices without an in-edge or
 without an out-edge are components of their own and leave beforehand.
 """
@@ -29,6 +31,21 @@ def _both_ends(edges: DataFrame, labels: DataFrame, how: str = "inner") -> DataF
     return edges
 
 
+def _turned(edges: DataFrame) -> DataFrame:
+    return edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+
+
+def _component_of_hub(edges: DataFrame) -> DataFrame:
+    """``id, value`` of the component around the vertex with most edges both in and out; ``value`` is its smallest id."""
+    one, none = F.lit(1), F.lit(0)
+    ends = F.explode(F.array(F.struct(F.col("src").alias("id"), one.alias("o"), none.alias("i")), F.struct(F.col("dst").alias("id"), none.alias("o"), one.alias("i"))))
+    linked = edges.select(ends.alias("e")).groupBy("e.id").agg(F.least(F.sum("e.o"), F.sum("e.i")).alias("n"))
+    hub = linked.orderBy(F.desc("n"), "id").first()["id"]
+    start = edges.sparkSession.range(1).select(F.lit(hub).cast("bigint").alias("id"), F.lit(True).alias("value"))
+    both = relax(edges, start).select("id").join(relax(_turned(edges), start).select("id"), "id")
+    return both.withColumn("value", F.lit(both.agg(F.min("id")).first()[0]))
+
+
 def strong_components(edges: DataFrame) -> DataFrame:
     """``id`` and ``component_id``, the smallest id of its component, for every end of an edge.
 
@@ -39,6 +56,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
     log = StepLog(spark, new_run_dir(spark, "strong-components"))
     every = log.write(vertices(edges), "vertices")
     left, step = log.write(edges.where("src <> dst").select("src", "dst").distinct(), "edges"), 0
+    if not left.isEmpty():
+        step += 1
+        found = log.write(_component_of_hub(left), "found", step)
+        left = log.write(_both_ends(left, found.select("id"), "left_anti"), "edges", step)
     size = left.count()
     while size:
         for _ in range(TRIMS):
@@ -53,8 +74,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
             break
         step += 1
         colours = log.write(relax(left, vertices(left).withColumn("value", F.col("id"))), "colours", step)
-        inside = _both_ends(left, colours).where("src_value = dst_value").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
-        found = log.write(relax(inside, colours.where("id = value")), "found", step)
+        inside = _both_ends(left, colours).where("src_value = dst_value")
+        found = log.write(relax(_turned(inside), colours.where("id = value")), "found", step)
         left = log.write(_both_ends(left, found.select("id"), "left_anti"), "edges", step)
         size = left.count()
     if log.last("found") is None:
@@ -64,8 +85,10 @@ def strong_components(edges: DataFrame) -> DataFrame:
 
 def describe_components(components: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component_size`` and ``closed`` (no edge leaves the component) to every vertex of ``components``."""
-    labels = components.withColumnRenamed("component_id", "value")
-    leaving = _both_ends(edges.select("src", "dst").distinct(), labels).where("src_value <> dst_value")
+    hot = {end: hot_keys_of(edges, [end]) for end in ("src", "dst")}
+    source, target = (components.toDF(end, f"{end}_value") for end in ("src", "dst"))
+    entered = balanced_lookup_join(edges.select("src", "dst"), source, ["src"], spread=["dst"], hot=hot["src"]).select("dst", "src_value").distinct()
+    leaving = balanced_lookup_join(entered, target, ["dst"], spread=["src_value"], hot=hot["dst"]).where("src_value <> dst_value")
     sizes = components.groupBy("component_id").agg(F.count("*").alias("component_size"))
     open_ones = leaving.select(F.col("src_value").alias("component_id"), F.lit(False).alias("closed")).distinct()
     groups = sizes.join(open_ones, "component_id", "left").select("component_id", "component_size", F.coalesce("closed", F.lit(True)).alias("closed"))

@@ -13,6 +13,7 @@ from edgeframe.operators import density, mis, relaxation, skew, strong_component
 from edgeframe.operators.components import connected_components, label_components
 from edgeframe.operators.spanning_forest import minimum_spanning_forest
 from edgeframe.plans import networks
+from edgeframe.runtime import StepLog
 from edgeframe.tables import read_table
 
 SMALLEST, LARGEST = -(2**63), 2**63 - 1
@@ -270,3 +271,17 @@ def test_core_steps_touch_only_vertices_whose_neighbours_fell(spark, rows_writte
     chain = spark.createDataFrame([(a, b) for a in range(n) for b in (a - 1, a + 1) if 0 <= b < n], "src BIGINT, dst BIGINT")
     assert {r["core"] for r in density.core_numbers(chain).collect()} == {1}
     assert sum(rows_written) < 7 * n
+
+
+def test_large_strong_component_is_reached_once_each_way(spark, scratch, monkeypatch):
+    logs, relax = [], relaxation.relax
+
+    def logged(edges, start, *rest):
+        logs.append(StepLog(spark, f"{scratch}/{len(logs)}"))
+        return relax(edges, start, *rest, run_dir=logs[-1].folder)
+
+    monkeypatch.setattr(strong_components, "relax", logged)
+    n = 8
+    ring = spark.createDataFrame([(a, (a + 1) % n) for a in range(n)], "src BIGINT, dst BIGINT")
+    assert {tuple(r) for r in strong_components.strong_components(ring).collect()} == {(a, 0) for a in range(n)}
+    assert sum(log.read_all("better").count() for log in logs) == 2 * n
