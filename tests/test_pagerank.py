@@ -197,7 +197,7 @@ def test_pairs_are_not_kept_as_checkpointed_rows(spark):
 
 def test_edges_are_shuffled_once_into_the_pair_table(spark, scratch, monkeypatch):
     stored = []
-    monkeypatch.setattr(pr, "store_by_key", lambda df, keys, parts: stored.append(df) or store_by_key(df, keys, parts))
+    monkeypatch.setattr(pr, "store_by_key", lambda df, *rest: stored.append(df) or store_by_key(df, *rest))
     rows = [(1, 2, 1.0)] * 20 + [(1, 3, 15.0), (2, 1, 1.0)]
     spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/edges")
     run = pr.pagerank_run(spark.read.parquet(f"{scratch}/edges"), max_iter=5, tol=0.0, piece_rows=5)
@@ -212,3 +212,11 @@ def test_resumed_run_opens_the_stored_pairs(spark, scratch):
     assert len(glob.glob(f"{resumed.run_dir}/pairs/*/*/_SUCCESS")) == 1
     whole = {r["id"]: r["rank"] for r in pr.pagerank_run(edges, tol=0.0).ranks.collect()}
     assert {r["id"]: r["rank"] for r in resumed.ranks.collect()} == pytest.approx(whole, rel=1e-12)
+
+
+def test_a_step_keeps_vertices_packed_in_blocks(spark):
+    edges = [(a, (a * 7 + k) % 300, 1.0 + k) for a in range(300) for k in range(1, 4)]
+    run = pr.pagerank_run(spark.createDataFrame(edges, SCHEMA), max_iter=40, tol=1e-6, relative_tol=1e-3, piece_rows=300)
+    for path in glob.glob(f"{run.run_dir.removeprefix('file:')}/state/*"):
+        assert spark.read.parquet(f"{path}/*/*").count() == 3  # one row per 300 links, not one per vertex
+    assert ranks_of(run) == pytest.approx(dense_pagerank(edges, 0.15, 100), rel=1e-4)
